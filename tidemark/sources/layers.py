@@ -56,7 +56,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     """Read a layer table with a declared schema; a table not yet written reads as empty."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).load(path)
+    return spark.read.format(fmt).schema(schema).load(path).select(*[F.col(f"`{n}`") for n in schema.fieldNames()])
 
 
 def write_days(
@@ -66,10 +66,13 @@ def write_days(
     sort_cols: tuple[str, ...] = (),
     mode: str = "overwrite",
     fmt: str = "parquet",
+    replace: str = "days",
 ) -> None:
-    """Write ``df`` partitioned by ``day_col``, replacing only the days it holds.
+    """Write ``df`` partitioned by ``day_col``.
 
-    Rows are range-partitioned on the day and the sort columns, so one busy
+    With ``mode="overwrite"``, ``replace="days"`` replaces only the days the
+    data holds and ``replace="all"`` replaces the whole table; ``mode="append"``
+    adds files. Rows are range-partitioned on the day and the sort columns, so one busy
     day is spread over several tasks instead of landing in one, and every
     file is sorted by the sort columns within its day.
     """
@@ -79,7 +82,7 @@ def write_days(
         .sortWithinPartitions(*keys)
         .write.format(fmt)
         .mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if replace == "days" else "static")
         .partitionBy(day_col)
         .save(path)
     )
