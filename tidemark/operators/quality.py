@@ -191,22 +191,17 @@ def schema_drift(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason(
-    email: Column = F.col("email"),
-    transaction_type: Column = F.col("transaction_type"),
-    items: Column = F.col("items"),
-    quantity: Column = F.col("total_item_quantity"),
-    amount: Column = F.col("total_purchase_usd"),
-    timestamp_text: Column = F.col("transaction_timestamp"),
-) -> Column:
+def quarantine_reason() -> Column:
     """The first failing validation check of a transaction row, NULL when all pass."""
+    email, kind, items = F.col("email"), F.col("transaction_type"), F.col("items")
+    quantity, amount, text = F.col("total_item_quantity"), F.col("total_purchase_usd"), F.col("transaction_timestamp")
     return (
         F.when(email.isNull() | (F.trim(email) == ""), F.lit("null_email"))
-        .when(~F.coalesce(transaction_type.isin(*TRANSACTION_TYPES), F.lit(False)), F.lit("bad_type"))
+        .when(~F.coalesce(kind.isin(*TRANSACTION_TYPES), F.lit(False)), F.lit("bad_type"))
         .when(items.isNull() | (F.size(items) == 0), F.lit("empty_basket"))
         .when(quantity.isNull() | (quantity != basket_size(items)), F.lit("bad_quantity"))
         .when(amount.isNull() | F.isnan(amount) | (amount < 0), F.lit("bad_amount"))
-        .when(timestamp_text.isNull() | parse_iso_timestamp(timestamp_text).isNull(), F.lit("bad_timestamp"))
+        .when(text.isNull() | parse_iso_timestamp(text).isNull(), F.lit("bad_timestamp"))
     )
 
 

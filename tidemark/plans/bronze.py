@@ -263,3 +263,91 @@ def transaction_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every transaction row and set bad rows aside with their first failing check."""
     lake = Lake(run_folder(spark, "quarantine"))
     return quarantine_transactions(lake, read_source(spark, source_dir, TRANSACTIONS_TABLE))
+
+
+# Reference SQL (DuckDB, over views named after the source tables), with the
+# default as_of of 2023-07-15.
+_HIT_COLUMNS = """hitid_high, hitid_low, visid_high, visid_low, visit_num, {hit_time} AS hit_time_gmt,
+    cust_hit_time_gmt, first_hit_time_gmt, visit_start_time_gmt, pagename, page_url, campaign,
+    {currency} AS currency, os, ip, {browser} AS browser, utc_date"""
+
+_STORED_HITS = "SELECT DISTINCT " + _HIT_COLUMNS.format(
+    hit_time="hit_time_gmt", currency="currency", browser="CAST(NULL AS VARCHAR)"
+) + " FROM hit_feed"
+
+_EXPORT_HITS = "SELECT DISTINCT " + _HIT_COLUMNS.format(
+    hit_time="try_cast(trim(hit_time_gmt) AS BIGINT)", currency="CAST(NULL AS VARCHAR)", browser="browser"
+) + " FROM hit_feed_increment"
+
+CLICKSTREAM_INCREMENT_MERGE_SQL = f"""
+WITH s AS ({_STORED_HITS}), e AS ({_EXPORT_HITS})
+SELECT * FROM s
+UNION ALL
+SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.hitid_high = e.hitid_high AND s.hitid_low = e.hitid_low)
+"""
+
+CLICKSTREAM_BRONZE_PROMOTION_SQL = f"""
+WITH s AS ({_STORED_HITS}), e AS ({_EXPORT_HITS})
+SELECT * FROM s
+UNION ALL
+SELECT * FROM e
+WHERE utc_date BETWEEN (SELECT max(utc_date) FROM hit_feed) AND DATE '2023-07-14'
+  AND NOT EXISTS (SELECT 1 FROM s WHERE s.hitid_high = e.hitid_high AND s.hitid_low = e.hitid_low)
+"""
+
+_PROMOTED_TRANSACTIONS = """
+m AS (SELECT max(utc_date) AS mark FROM shop_transactions),
+promoted AS (
+    SELECT * FROM shop_transactions WHERE utc_date < (SELECT mark FROM m)
+    UNION ALL
+    SELECT DISTINCT * FROM (
+        SELECT * FROM shop_transactions WHERE utc_date BETWEEN (SELECT mark FROM m) AND DATE '2023-07-14'
+        UNION ALL
+        SELECT * FROM transaction_increment WHERE utc_date BETWEEN (SELECT mark FROM m) AND DATE '2023-07-14'))
+"""
+
+TRANSACTIONS_BRONZE_PROMOTION_SQL = "WITH " + _PROMOTED_TRANSACTIONS + " SELECT * FROM promoted"
+
+BRONZE_REFRESH_SQL = f"""
+WITH s AS ({_STORED_HITS}), e AS ({_EXPORT_HITS}),
+hits AS (
+    SELECT * FROM s
+    UNION ALL
+    SELECT * FROM e
+    WHERE utc_date BETWEEN (SELECT max(utc_date) FROM hit_feed) AND DATE '2023-07-14'
+      AND NOT EXISTS (SELECT 1 FROM s WHERE s.hitid_high = e.hitid_high AND s.hitid_low = e.hitid_low)),
+{_PROMOTED_TRANSACTIONS.strip()}
+SELECT 'hit_feed' AS table_name, utc_date AS day, count(*) AS rows FROM hits
+WHERE utc_date BETWEEN (SELECT max(utc_date) FROM hit_feed) AND DATE '2023-07-14' GROUP BY utc_date
+UNION ALL
+SELECT 'shop_transactions', utc_date, count(*) FROM promoted
+WHERE utc_date BETWEEN (SELECT mark FROM m) AND DATE '2023-07-14' GROUP BY utc_date
+UNION ALL
+SELECT 'shoppers', snapshot_date, count(*) FROM shoppers
+WHERE snapshot_date BETWEEN DATE '2023-07-13' AND DATE '2023-07-14' GROUP BY snapshot_date
+UNION ALL
+SELECT 'product_catalog', snapshot_date, count(*) FROM product_catalog
+WHERE snapshot_date BETWEEN DATE '2023-07-13' AND DATE '2023-07-14' GROUP BY snapshot_date
+"""
+
+TRANSACTIONS_UPSERT_SQL = """
+WITH u AS (SELECT 0 AS src, * FROM shop_transactions UNION ALL SELECT 1, * FROM transaction_increment)
+SELECT * EXCLUDE (src, r) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id, transaction_type ORDER BY loaded_at DESC, src DESC) AS r
+    FROM u) WHERE r = 1
+"""
+
+TRANSACTION_QUARANTINE_SQL = """
+SELECT order_id, transaction_type, utc_date, loaded_at,
+    CASE WHEN email IS NULL OR trim(email) = '' THEN 'null_email'
+         WHEN transaction_type IS NULL OR transaction_type NOT IN ('purchase', 'return', 'exchange') THEN 'bad_type'
+         WHEN items IS NULL OR len(items) = 0 THEN 'empty_basket'
+         WHEN total_item_quantity IS NULL OR total_item_quantity <> len(items) THEN 'bad_quantity'
+         WHEN total_purchase_usd IS NULL OR isnan(total_purchase_usd) OR total_purchase_usd < 0 THEN 'bad_amount'
+         WHEN transaction_timestamp IS NULL
+              OR NOT regexp_matches(transaction_timestamp,
+                     '^\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}(\\.\\d+)?(Z|[+-]\\d{2}(:?\\d{2})?)?$')
+              OR try_cast(transaction_timestamp AS TIMESTAMPTZ) IS NULL THEN 'bad_timestamp'
+    END AS reason
+FROM shop_transactions
+"""

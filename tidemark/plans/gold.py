@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import sales
-from tidemark.plans.sales import DEFAULT_PRODUCT
+from tidemark.plans.sales import DEFAULT_PRODUCT, MOM_SALES_REPORT_SQL
 from tidemark.session import run_folder
 from tidemark.sources.layers import Lake, read_table, write_whole
 from tidemark.sources.tables import SALES_REPORT, read_source
@@ -52,3 +52,7 @@ def gold_report_refresh(
         lo,
         hi,
     )
+
+
+# Reference SQL: the stored report holds exactly the rows of the direct report.
+GOLD_REPORT_REFRESH_SQL = MOM_SALES_REPORT_SQL

@@ -166,3 +166,45 @@ def yearly_batch_backfill(
     """Backfill bronze transactions by calendar year, resumable at the next unfinished batch."""
     lake = Lake(run_folder(spark, "backfill"))
     return backfill(lake, "transactions", read_source(spark, source_dir, "shop_transactions"), start, end)
+
+
+# Reference SQL (DuckDB, over views named after the source tables), with the
+# default parameters.
+HIGH_WATER_MARK_SQL = """
+SELECT 'shop_transactions' AS table_name, max(utc_date) AS last_date FROM shop_transactions
+UNION ALL SELECT 'hit_feed', max(utc_date) FROM hit_feed
+"""
+
+YEARLY_LOAD_BATCHES_SQL = """
+WITH b AS (
+    SELECT CAST(y AS INTEGER) AS batch_year,
+           greatest(DATE '2019-07-01', make_date(CAST(y AS INTEGER), 1, 1)) AS first_day,
+           least(DATE '2023-07-14', make_date(CAST(y AS INTEGER), 12, 31)) AS last_day
+    FROM range(2019, 2024) r(y))
+SELECT batch_year, first_day, last_day, strftime(first_day, '%m-%d-%Y') AS first_label,
+       strftime(last_day, '%m-%d-%Y') AS last_label,
+       (SELECT count(*) FROM shop_transactions t WHERE t.utc_date BETWEEN b.first_day AND b.last_day) AS rows
+FROM b
+"""
+
+STAGE_INCREMENT_LOAD_SQL = """
+SELECT * FROM transaction_increment
+WHERE utc_date BETWEEN (SELECT max(utc_date) FROM shop_transactions) AND DATE '2023-07-14'
+"""
+
+DIMENSION_SNAPSHOT_LOAD_SQL = """
+SELECT 'shoppers' AS table_name, snapshot_date, count(*) AS rows FROM shoppers
+WHERE snapshot_date BETWEEN DATE '2023-07-13' AND DATE '2023-07-14' GROUP BY snapshot_date
+UNION ALL
+SELECT 'product_catalog', snapshot_date, count(*) FROM product_catalog
+WHERE snapshot_date BETWEEN DATE '2023-07-13' AND DATE '2023-07-14' GROUP BY snapshot_date
+"""
+
+YEARLY_BATCH_BACKFILL_SQL = """
+WITH c AS (SELECT CAST(year(utc_date) AS INTEGER) AS batch_year, count(*) AS rows_loaded FROM shop_transactions
+           WHERE utc_date BETWEEN DATE '2019-07-01' AND DATE '2023-06-30' GROUP BY ALL),
+y AS (SELECT CAST(y AS INTEGER) AS batch_year FROM range(2019, 2024) r(y))
+SELECT y.batch_year, coalesce(c.rows_loaded, 0) AS rows_loaded,
+       CAST(sum(coalesce(c.rows_loaded, 0)) OVER (ORDER BY y.batch_year) AS BIGINT) AS cumulative_rows
+FROM y LEFT JOIN c USING (batch_year)
+"""

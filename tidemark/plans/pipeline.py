@@ -14,7 +14,7 @@ from tidemark.operators import sales
 from tidemark.plans import bronze
 from tidemark.plans.gold import refresh_gold_report
 from tidemark.plans.ingest import DEFAULT_AS_OF
-from tidemark.plans.sales import DEFAULT_PRODUCT
+from tidemark.plans.sales import DEFAULT_PRODUCT, MOM_SALES_REPORT_SQL
 from tidemark.plans.silver import refresh_silver
 from tidemark.sources.layers import Lake, read_table
 from tidemark.sources.tables import PRODUCT_CATALOG, read_source
@@ -49,3 +49,9 @@ def end_to_end_refresh(
     lake = bronze.seeded_lake(spark, "end-to-end", source_dir)
     return refresh_all(lake, bronze.exports(spark, source_dir), read_source(spark, source_dir, "product_names"),
                        as_of, name, lo, hi)
+
+
+# Reference SQL: with the default parameters the report window ends before
+# the first day the promotion rewrites, so the stored report equals the
+# report computed directly from the exports.
+END_TO_END_REFRESH_SQL = MOM_SALES_REPORT_SQL

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import merge
+from tidemark.plans.bronze import CLICKSTREAM_INCREMENT_MERGE_SQL
 from tidemark.session import run_folder
 from tidemark.sources.layers import read_table, write_days
 from tidemark.sources.tables import BRONZE_HITS
@@ -122,3 +123,23 @@ def streaming_hourly_hits(spark: SparkSession, source_dir: str) -> DataFrame:
         f"{run}/checkpoints/hourly",
     )
     return latest_counts(spark, sink, "window_start", {"hits": "hits", "visitors": "visitors"})
+
+
+# Reference SQL (DuckDB, over views named after the source tables) for the
+# final results once every row has been processed.
+STREAMING_DAILY_VISITORS_SQL = """
+SELECT utc_date, count(DISTINCT visid_high || ':' || visid_low) AS unique_visitors,
+       count(DISTINCT hitid_high || ':' || hitid_low) AS unique_hits
+FROM hit_feed GROUP BY utc_date
+"""
+
+STREAMING_HOURLY_HITS_SQL = """
+SELECT make_timestamp(CAST(floor(hit_time_gmt / 3600) * 3600 AS BIGINT) * 1000000) AS window_start,
+       count(DISTINCT hitid_high || ':' || hitid_low) AS hits,
+       count(DISTINCT visid_high || ':' || visid_low) AS visitors
+FROM hit_feed GROUP BY ALL
+"""
+
+# Arriving in order, the stream keeps the stored copy of every hit id, as
+# the batch merge does.
+STREAMING_CLICKSTREAM_DEDUP_SQL = CLICKSTREAM_INCREMENT_MERGE_SQL
