@@ -148,16 +148,16 @@ def page_funnel(hits: DataFrame) -> DataFrame:
 
 
 def heavy_visitors(hits: DataFrame, threshold: int = 200) -> DataFrame:
-    """Visitors with at least ``threshold`` hits on a day, with their share of that day's hits."""
-    once = unique_hits(hits)
-    day_totals = once.groupBy("utc_date").agg(F.count(F.lit(1)).alias("day_hits"))
-    per_visitor = (
-        once.where(known_visitor())
-        .groupBy("utc_date", *VISITOR)
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .where(F.col("hits") >= threshold)
-    )
-    return per_visitor.join(day_totals, "utc_date").select(
+    """Visitors with at least ``threshold`` hits on a day, with their share of that day's hits.
+
+    Hits are counted once per day and visitor (NULL halves forming groups of
+    their own); the day totals are sums of those counts, so both sides come
+    from one deduplicated aggregate.
+    """
+    per_visitor = unique_hits(hits).groupBy("utc_date", *VISITOR).agg(F.count(F.lit(1)).alias("hits"))
+    day_totals = per_visitor.groupBy("utc_date").agg(F.sum("hits").alias("day_hits"))
+    heavy = per_visitor.where(known_visitor() & (F.col("hits") >= threshold))
+    return heavy.join(day_totals, "utc_date").select(
         "utc_date", *VISITOR, "hits", (F.col("hits") / F.col("day_hits")).alias("share")
     )
 
