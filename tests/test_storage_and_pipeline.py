@@ -116,3 +116,19 @@ def test_stage_landing_uses_the_mark_and_reruns_cleanly(spark, scratch):
     assert sorted(r.order_id for r in staged.collect()) == [3, 4]
     empty = read_table(spark, Lake(f"{scratch}/x").stage("transactions"), TRANSACTIONS)
     assert empty.count() == 0 and empty.where(F.lit(True)).columns == TRANSACTIONS.fieldNames()
+
+
+def test_batches_cover_range_once_and_inverted_range_is_empty(spark):
+    from tidemark.operators.batches import yearly_batch_list, yearly_batches
+
+    batches = yearly_batch_list("2019-07-01", "2021-02-03")
+    assert batches == [(2019, D("2019-07-01"), D("2019-12-31")), (2020, D("2020-01-01"), D("2020-12-31")),
+                       (2021, D("2021-01-01"), D("2021-02-03"))]
+    assert yearly_batch_list("2021-01-02", "2021-01-01") == []
+    assert yearly_batches(spark, "2021-01-02", "2021-01-01").count() == 0
+    labels = [(r.first_label, r.last_label) for r in yearly_batches(spark, "2019-07-01", "2019-07-02").collect()]
+    assert labels == [("07-01-2019", "07-02-2019")]
+
+
+def test_mark_of_empty_table_is_none(spark):
+    assert high_water_mark(spark.createDataFrame([], TRANSACTIONS)) is None
