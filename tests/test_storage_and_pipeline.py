@@ -132,3 +132,27 @@ def test_batches_cover_range_once_and_inverted_range_is_empty(spark):
 
 def test_mark_of_empty_table_is_none(spark):
     assert high_water_mark(spark.createDataFrame([], TRANSACTIONS)) is None
+
+
+def test_upsert_restatements_replace_late_rows_add_and_repeats_collapse(spark, scratch):
+    lake = Lake(scratch)
+    early, late = dt.datetime(2023, 1, 1), dt.datetime(2023, 2, 1)
+    stored = [tx(1, "2023-01-01", 5.0, loaded=early), tx(1, "2023-01-01", 5.0, loaded=early),
+              tx(2, "2023-01-02", 7.0, kind=None, loaded=early), tx(3, "2023-01-03", 1.0, loaded=early)]
+    export = [tx(1, "2023-01-01", 6.0, loaded=late), tx(2, "2023-01-02", 8.0, kind=None, loaded=early),
+              tx(4, "2022-12-01", 2.0, loaded=late)]
+    bronze.seed_transaction_store(lake, spark.createDataFrame(stored, TRANSACTIONS))
+    for _ in range(2):
+        bronze.upsert_transactions(lake, spark.createDataFrame(export, TRANSACTIONS))
+    got = {(r.order_id, r.transaction_type): r.total_purchase_usd
+           for r in bronze.bronze_transactions(spark, lake).collect()}
+    assert got == {(1, "purchase"): 6.0, (2, None): 8.0, (3, "purchase"): 1.0, (4, "purchase"): 2.0}
+
+
+def test_quarantine_writes_both_outputs_and_rerun_replaces(spark, scratch):
+    lake = Lake(scratch)
+    rows = [tx(1, "2023-01-01"), tx(2, "2023-01-01", amount=-1.0), tx(3, "2023-01-02", stamp="invalid")]
+    for _ in range(2):
+        out = bronze.quarantine_transactions(lake, spark.createDataFrame(rows, TRANSACTIONS))
+    assert sorted((r.order_id, r.reason) for r in out.collect()) == [
+        (1, None), (2, "bad_amount"), (3, "bad_timestamp")]
