@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import simhash, substrings
+from tidemark.llm import mixing, simhash, substrings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,3 +22,9 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     kept = substrings.repeated_words(_table(spark, folder, "documents"), window=20)
     words = F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), r"[\x20\x09-\x0D]+", " ")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(words), 256).alias("kept_sha256"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of all sources takes from each document; sources weigh 3, 1 and 2 in turn."""
+    mixed = mixing.copies_per_document(_table(spark, folder, "documents"), weights=(3, 1, 2), budget=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
