@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, simhash, substrings
+from tidemark.llm import mixing, packing, simhash, substrings, templates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +30,18 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from each document; sources weigh 3, 1 and 2 in turn."""
     mixed = mixing.copies_per_document(_table(spark, folder, "documents"), weights=(3, 1, 2), budget=1.5, most=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def word_tokenizer() -> str:
+    """The tokenizer file for packing, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of at most 2048 tokens."""
+    return packing.pack(_table(spark, folder, "documents"), word_tokenizer(), capacity=2048, end_id=0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without the parts that surround it."""
+    return templates.main_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
