@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, simhash, substrings, templates
+from tidemark.llm import mixing, packing, simhash, substrings, templates, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -45,3 +45,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page, without the parts that surround it."""
     return templates.main_texts(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = F.coalesce(toxicity.is_held_out(F.col("doc_id"), folds=4, fold=2), F.lit(False))
+    classifier = toxicity.learn(docs, labels.where(~held_out))
+    scored = toxicity.score(docs.select("doc_id", "text"), classifier)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
