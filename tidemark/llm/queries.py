@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, simhash, substrings, templates, toxicity
+from tidemark.llm import mixing, packing, simhash, substrings, templates, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     classifier = toxicity.learn(docs, labels.where(~held_out))
     scored = toxicity.score(docs.select("doc_id", "text"), classifier)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every embedding whose id is divisible by 20."""
+    return top_k.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64.0)
