@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, simhash, substrings, templates, top_k, toxicity
+from tidemark.llm import mixing, packing, simhash, spots, substrings, templates, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 best matches among all embeddings for every embedding whose id is divisible by 20."""
     return top_k.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20, scale=64.0)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, held against an edited copy and against the next document."""
+    return spots.compare_with_edits(_table(spark, folder, "documents"))
