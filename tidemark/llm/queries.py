@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, packing, simhash, spots, substrings, templates, top_k, toxicity
+from tidemark.llm import language_model, mixing, packing, simhash, spots, substrings, templates, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +64,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents, held against an edited copy and against the next document."""
     return spots.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from four fifths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = toxicity.is_held_out(F.col("doc_id"), folds=5, fold=1)
+    scores = language_model.score(docs, learns=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
