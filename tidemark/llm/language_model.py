@@ -1,9 +1,9 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 A token's probability is that of its class in context times that of the token
-within its class. The class comes from a softmax over hashed features of the
-three tokens before it: the last word, the last two classes, and, skipping the
-last, the two classes before. Tasks update the weights on their own documents
+within its class. The class comes from a softmax over two hashed features of
+the three tokens before it: the last token (a long word by its class), and,
+skipping that, the classes of the two before. Tasks update the weights on their own documents
 by gradient steps, and the updates of all tasks are averaged by how often each
 feature was seen. Within a class, tokens follow their smoothed counts over all
 training documents; unseen tokens share one place in each class.
@@ -23,13 +23,13 @@ from tidemark.llm.arrays import lower_ascii, mix, slices, utf8, word_hashes, wor
 from tidemark.llm.exchange import PART_BYTES, in_parts, pack, unpack
 from tidemark.llm.stored import stored
 
-CLASSES, FEATURES = 64, 4096
+CLASSES, FEATURES = 32, 4096
 #: Words of up to three bytes fall into classes of their own; longer ones go by their last two bytes.
-SHORT_CLASSES = 15
+SHORT_CLASSES = 7
 END = np.uint64(0x454E44)
 #: Passes in which all training documents are seen once between them, with the weights averaged after each.
 ROUNDS = 2
-BATCH, RATE = 8_192, 0.2
+BATCH, RATE = 4_096, 0.2
 #: Tasks whose updates are added up together before the sums meet.
 LOTS = 64
 
@@ -58,17 +58,18 @@ class Tokens:
         return Tokens(hashes, classes, edges)
 
     def contexts(self) -> np.ndarray:
-        """The three features before each token, as rows of the weights."""
+        """The two features before each token, as rows of the weights."""
         before = np.arange(len(self.hashes)) - np.repeat(self.edges[:-1], np.diff(self.edges))
         past = [np.where(before >= k, np.roll(self.classes, k), CLASSES).astype(np.uint64) for k in (1, 2, 3)]
-        word = np.where(before >= 1, np.roll(self.hashes, 1), np.uint64(0))
-        pair, skip = past[0] * np.uint64(128) + past[1], past[1] * np.uint64(128) + past[2] + np.uint64(1 << 20)
-        return np.stack([mix(f + np.uint64(1)) % np.uint64(FEATURES) for f in (word, pair, skip)]).astype(np.int64)
+        long = past[0] < CLASSES - SHORT_CLASSES - 1
+        last = np.where(long | (before < 1), past[0], np.roll(self.hashes, 1))
+        skip = past[1] * np.uint64(CLASSES + 1) + past[2] + np.uint64(1 << 20)
+        return np.stack([mix(f + np.uint64(1)) % np.uint64(FEATURES) for f in (last, skip)]).astype(np.int64)
 
 
 def _log_chances(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
     """Log probability of every class after each context; the last row of the weights is common to all."""
-    logits = weights[contexts[0]] + weights[contexts[1]] + weights[contexts[2]] + weights[-1]
+    logits = weights[contexts[0]] + weights[contexts[1]] + weights[-1]
     logits -= logits.max(axis=1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
@@ -85,12 +86,13 @@ def _updates(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             own, target = contexts[:, lo : lo + BATCH], tokens.classes[lo : lo + BATCH]
             error = np.exp(_log_chances(weights, own))
             error[np.arange(len(target)), target] -= 1
-            rows = np.append(own.ravel(), FEATURES)
-            order = np.argsort(rows[:-1], kind="stable")
-            edges = np.append(0, np.flatnonzero(np.diff(rows[order])) + 1)
-            slope = np.add.reduceat(error[order % len(target)], edges, axis=0)
-            slope, rows = np.vstack([slope, error.sum(axis=0)]), np.append(rows[order[edges]], FEATURES)
-            counts = np.append(np.diff(np.append(edges, len(order))), len(target))
+            counts = np.bincount(own.ravel(), minlength=FEATURES + 1)
+            counts[FEATURES] = len(target)
+            cells = (own[:, :, None] * CLASSES + np.arange(CLASSES)).ravel()
+            slope = np.bincount(cells, np.broadcast_to(error, (2, *error.shape)).ravel(), counts.size * CLASSES).reshape(-1, CLASSES)
+            slope[FEATURES] = error.sum(axis=0)
+            rows = np.flatnonzero(counts)
+            slope, counts = slope[rows], counts[rows]
             slope /= np.sqrt(counts)[:, None]
             past[rows] += (slope**2).mean(axis=1)
             weights[rows] -= RATE * slope / np.sqrt(past[rows] * CLASSES)[:, None]
