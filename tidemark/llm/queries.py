@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_model, mixing, packing, simhash, spots, substrings, templates, top_k, toxicity
+from tidemark.llm import language_model, mixing, packing, repeats, simhash, spots, substrings, templates, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +72,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = toxicity.is_held_out(F.col("doc_id"), folds=5, fold=1)
     scores = language_model.score(docs, learns=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 400-byte strings that occur more than once."""
+    kept = repeats.without_repeats(_table(spark, folder, "documents"), length=400)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["length"])
+    return kept.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
