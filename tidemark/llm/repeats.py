@@ -24,7 +24,7 @@ from tidemark.llm.arrays import byte_values, mix, ranges, run_hashes, slices, ut
 from tidemark.llm.exchange import ANSWERED, ASKED, PART_BYTES, answers, in_parts, pack, unpack
 
 #: Part of a string's length that the hashed runs inside it have.
-RUN_SHARE = 6
+RUN_SHARE = 2
 WHOLE, SENT = 1, 2
 #: Text that is indexed at once, in bytes. A key with more text is settled by hashes of its strings.
 INDEX_BYTES = 2_000_000
@@ -33,25 +33,28 @@ PASSES = 8
 
 
 class _Segments:
-    """Runs of neighbouring strings with the same key, in a part's texts."""
+    """Runs of neighbouring strings with the same key, in a part's texts.
 
-    def __init__(self, table: pa.Table, length: int):
+    ``inner`` also finds segments that hold their key twice and so may repeat themselves.
+    """
+
+    def __init__(self, table: pa.Table, length: int, inner: bool = False):
         self.length, self.run = length, length // RUN_SHARE
         self.data, found, base, edges = [], [], 0, [np.zeros(1, np.int64)]
         for batch in table.select(["text"]).combine_chunks().to_batches():
             for part in slices(batch, "text"):
                 data, offsets = utf8(part.column(0))
-                found.append(self._of(data, offsets, base))
+                found.append(self._of(data, offsets, base, inner))
                 self.data.append(data)
                 edges.append(offsets[1:] + base)
                 base += len(data)
         self.edges = np.concatenate(edges)  # of the texts
-        self.keys, self.contents, self.starts, self.counts = (np.concatenate(c) for c in zip(*found))
+        self.keys, self.contents, self.starts, self.counts, self.inner = (np.concatenate(c) for c in zip(*found))
 
-    def _of(self, data: np.ndarray, offsets: np.ndarray, base: int) -> tuple[np.ndarray, ...]:
+    def _of(self, data: np.ndarray, offsets: np.ndarray, base: int, inner: bool) -> tuple[np.ndarray, ...]:
         n, width = len(data) - self.length + 1, self.length - self.run + 1
         if n < 1:
-            return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return tuple(np.zeros(0, kind) for kind in (np.uint64, np.uint64, np.int64, np.int64, bool))
         values, at = byte_values(data), np.arange(len(data) - self.run + 1)
         hashes = run_hashes(values, at, at + self.run)
         blocks = np.full(-(-len(hashes) // width) * width, np.uint64(2**64 - 1))
@@ -68,7 +71,12 @@ class _Segments:
         since = np.arange(n) - np.maximum.accumulate(np.where(first, np.arange(n), 0))
         starts = np.flatnonzero(inside & (since % width == 0))
         counts = np.diff(np.append(np.cumsum(inside)[starts] - 1, inside.sum()))
-        return least[starts], run_hashes(values, starts, starts + counts + self.length - 1), starts + base, counts
+        twice = np.zeros(len(starts), bool)
+        if inner and len(starts):
+            spans = counts + width - 1
+            same = hashes[ranges(starts, spans)] == np.repeat(least[starts], spans)
+            twice = np.add.reduceat(same.astype(np.int32), np.cumsum(spans) - spans) > 1
+        return least[starts], run_hashes(values, starts, starts + counts + self.length - 1), starts + base, counts, twice
 
     def text(self) -> np.ndarray:
         return np.concatenate(self.data) if self.data else np.zeros(0, np.uint8)
@@ -89,18 +97,31 @@ def _settled(keys: list[np.ndarray], contents: list[np.ndarray]):
 
 
 def _suffixes(text: np.ndarray) -> np.ndarray:
-    """Order of all suffixes of a text whose values below zero are all different."""
-    rank, step = np.unique(text, return_inverse=True)[1], 1
-    while True:
-        after = np.zeros(len(text), np.int64)
-        after[:-step] = rank[step:] + 1
-        key = rank * (len(text) + 2) + after
-        order = np.argsort(key, kind="stable")
-        rank = np.empty(len(text), np.int64)
-        rank[order] = np.cumsum(np.append(0, np.diff(key[order]) > 0))
-        if rank[order[-1]] == len(text) - 1:
-            return order
-        step *= 2
+    """Order of all suffixes of a text whose values below zero are all different.
+
+    Suffixes are ordered by twice as many values in each round, and only those
+    that are still tied are sorted again.
+    """
+    n = len(text)
+    order = np.argsort(text, kind="stable")
+    place = np.arange(n)
+    first = np.maximum.accumulate(np.where(np.append(True, np.diff(text[order]) != 0), place, 0))
+    rank, step, tied = np.zeros(2 * n, np.int64), 1, place  # no suffix is as long as n, so ranks beyond the end don't matter
+    rank[order] = first + 1
+    while len(tied := tied[_shared(rank[order[tied]])]):
+        own = order[tied]
+        key = rank[own] * (n + 1) + rank[own + step]
+        sort = np.argsort(key, kind="stable")
+        order[tied], key = own[sort], key[sort]
+        rank[order[tied]] = np.maximum.accumulate(np.where(np.append(True, np.diff(key) != 0), tied, 0)) + 1
+        step = min(2 * step, n)
+    return order
+
+
+def _shared(ranks: np.ndarray) -> np.ndarray:
+    """Which of some ranks in order are not alone."""
+    same = ranks[1:] == ranks[:-1]
+    return np.append(same, False) | np.append(False, same)
 
 
 def _common(values: np.ndarray, a: np.ndarray, b: np.ndarray, most: int) -> np.ndarray:
@@ -241,10 +262,11 @@ def without_repeats(docs: DataFrame, length: int = 400, part_bytes: int = PART_B
         return pack(key[0].as_py(), buckets, keys[kept], contents[kept])
 
     def send(key: tuple, table: pa.Table, answer: pa.Table) -> pa.Table:
-        segments = _Segments(table, length)
+        segments = _Segments(table, length, inner=True)
         contents, status = _by_content(answer, 0)
         first = np.unique(segments.contents, return_index=True)[1]
-        first = first[np.isin(segments.contents[first], contents[status & SENT > 0])]
+        repeating = segments.inner[first] & ~np.isin(segments.contents[first], contents)
+        first = first[repeating | np.isin(segments.contents[first], contents[status & SENT > 0])]
         first = first[np.argsort(segments.keys[first], kind="stable")]
         out, text = pack(key[0].as_py(), buckets, segments.keys[first], segments.contents[first]), segments.text()
         sizes = np.split(segments.counts[first] + length - 1, np.cumsum([len(k) for k in unpack(out["keys"], np.uint64)]))
