@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.arrays import byte_values, mix, ranges, run_hashes, slices, utf8
 from tidemark.llm.exchange import ANSWERED, ASKED, PART_BYTES, answers, in_parts, pack, unpack
 
-#: Part of a string's length that the hashed runs inside it have.
-RUN_SHARE = 2
+#: Length of the hashed runs inside a string, as a part of its own. Longer runs bring fewer segments together.
+RUN_SHARE = 0.75
 WHOLE, SENT = 1, 2
 #: Text that is indexed at once, in bytes. A key with more text is settled by hashes of its strings.
 INDEX_BYTES = 2_000_000
@@ -39,7 +39,7 @@ class _Segments:
     """
 
     def __init__(self, table: pa.Table, length: int, inner: bool = False):
-        self.length, self.run = length, length // RUN_SHARE
+        self.length, self.run = length, int(length * RUN_SHARE)
         self.data, found, base, edges = [], [], 0, [np.zeros(1, np.int64)]
         for batch in table.select(["text"]).combine_chunks().to_batches():
             for part in slices(batch, "text"):
@@ -76,7 +76,7 @@ class _Segments:
             spans = counts + width - 1
             same = hashes[ranges(starts, spans)] == np.repeat(least[starts], spans)
             twice = np.add.reduceat(same.astype(np.int32), np.cumsum(spans) - spans) > 1
-        return least[starts], run_hashes(values, starts, starts + counts + self.length - 1), starts + base, counts, twice
+        return mix(least[starts]), run_hashes(values, starts, starts + counts + self.length - 1), starts + base, counts, twice
 
     def text(self) -> np.ndarray:
         return np.concatenate(self.data) if self.data else np.zeros(0, np.uint8)
