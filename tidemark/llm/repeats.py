@@ -257,8 +257,8 @@ def without_repeats(docs: DataFrame, length: int = 400, part_bytes: int = PART_B
         segments = _Segments(table, length)
         order = np.lexsort((segments.contents, segments.keys))
         keys, contents = segments.keys[order], segments.contents[order]
-        same = np.append(False, (keys[1:] == keys[:-1]) & (contents[1:] == contents[:-1]))
-        kept = ~(same & np.append(False, same[:-1]))  # two copies tell as much as more
+        kept = np.ones(len(keys), bool)
+        kept[2:] = (keys[2:] != keys[:-2]) | (contents[2:] != contents[:-2])  # two copies tell as much as more
         return pack(key[0].as_py(), buckets, keys[kept], contents[kept])
 
     def send(key: tuple, table: pa.Table, answer: pa.Table) -> pa.Table:
