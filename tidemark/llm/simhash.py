@@ -63,7 +63,7 @@ def _bits(values: np.ndarray) -> np.ndarray:
 
 def _close_pairs(values: np.ndarray, bits: list[int], share: int) -> float:
     """Pairs that differ by at most ``share`` of ``bits``, counted through the groups they would meet in."""
-    if share < 0:
+    if share < 0 or not len(values):
         return 0.0
     total = 0.0
     for left_out in itertools.combinations(bits, share):
