@@ -18,7 +18,7 @@ def hits(spark, request):
 def test_approx_daily_visitors_within_error(hits):
     exact = {r.utc_date: r.unique_visitors for r in reconcile.daily_unique_counts(hits).collect()}
     est = {r.utc_date: r.est_visitors for r in approx.approx_daily_unique_visitors(hits).collect()}
-    assert set(est) <= set(exact)
+    assert set(est) == set(exact)
     for day, n in exact.items():
         e = est.get(day, 0.0)
         assert (abs(e - n) <= 0.05 * n) if n >= 1000 else (abs(e - n) <= 50)

@@ -23,13 +23,9 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_daily_unique_visitors(hits: DataFrame, rsd: float = VISITOR_SKETCH_RSD) -> DataFrame:
-    """Estimated distinct visitors (both id halves non-NULL) per day; resent rows change nothing."""
-    visitor = F.struct("visid_high", "visid_low")
-    return (
-        hits.where(known_visitor())
-        .groupBy("utc_date")
-        .agg(F.approx_count_distinct(visitor, rsd).cast("double").alias("est_visitors"))
-    )
+    """Estimated distinct visitors (both id halves non-NULL) of every day; resent rows change nothing."""
+    visitor = F.when(known_visitor(), F.struct("visid_high", "visid_low"))
+    return hits.groupBy("utc_date").agg(F.approx_count_distinct(visitor, rsd).cast("double").alias("est_visitors"))
 
 
 def approx_visit_length_quantiles(hits: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

@@ -205,10 +205,6 @@ def quarantine_reason() -> Column:
     )
 
 
-def with_quarantine_reason(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("reason", quarantine_reason())
-
-
 def basket_consistency_check(transactions: DataFrame) -> DataFrame:
     """Rows whose reported unit count is NULL or differs from the basket's element count."""
     units = basket_size(F.col("items"))

@@ -42,7 +42,7 @@ def _promotion_window(mark: dt.date | None, as_of: str | dt.date) -> F.Column:
 
 
 def _store_findings(lake: Lake, name: str, findings: DataFrame) -> None:
-    findings.coalesce(1).write.mode("overwrite").parquet(lake.findings(name))
+    findings.write.mode("overwrite").parquet(lake.findings(name))
 
 
 def bronze_hits(spark: SparkSession, lake: Lake) -> DataFrame:

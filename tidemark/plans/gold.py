@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import quote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import sales
@@ -14,7 +16,8 @@ ORDER = ("transaction_year", "transaction_month")
 
 
 def report_name(name: str) -> str:
-    return f"sales_report_{name}"
+    """Folder name of a product's report; characters with a meaning in paths and patterns are escaped."""
+    return f"sales_report_{quote(name, safe=' ')}"
 
 
 def refresh_gold_report(

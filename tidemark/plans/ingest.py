@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.batches import yearly_batch_list, yearly_load_batches as batch_manifest
@@ -132,28 +132,34 @@ def backfill(
 ) -> DataFrame:
     """Load ``[start, end]`` into bronze one calendar-year batch at a time.
 
-    Each finished batch is recorded in a log table next to bronze; a rerun or
-    a resumed run skips recorded batches, and a batch stopped half-way is
-    simply written again (it replaces only its own days). Returns the log.
+    Each finished batch is recorded with its first and last day in a log table
+    next to bronze. A rerun skips batches whose days are all recorded, and
+    loads a year again when its range has grown. A batch stopped half-way is
+    simply written again (it replaces only its own days). Returns the rows
+    loaded per year, with a running total.
     """
     spark = source.sparkSession
     target = lake.bronze(table)
     log_path = lake.bronze(f"{BACKFILL_LOG}/{table}")
-    log_schema = "batch_year int, rows_loaded bigint, cumulative_rows bigint"
-    log = read_table(spark, log_path, _schema(spark, log_schema))
-    done = {r["batch_year"] for r in log.select("batch_year").collect()}
-    last = log.agg(F.max_by("cumulative_rows", "batch_year").alias("c")).first()["c"]
-    cumulative = 0 if last is None else last
+    log_schema = _schema(spark, "batch_year int, first_day date, last_day date, rows_loaded bigint")
+    log = read_table(spark, log_path, log_schema)
+    days = log.groupBy("batch_year").agg(F.min("first_day").alias("first"), F.max("last_day").alias("last"))
+    done = {r["batch_year"]: (r["first"], r["last"]) for r in days.collect()}
     for year, first_day, last_day in yearly_batch_list(start, end):
-        if year in done:
+        known = done.get(year, (first_day, last_day))
+        first_day, last_day = min(first_day, known[0]), max(last_day, known[1])
+        if done.get(year) == (first_day, last_day):
             continue
         batch = source.where(F.col("utc_date").between(_day(first_day), _day(last_day)))
         rows_loaded = batch.count()
         write_days(batch, target, sort_cols=("order_id",))
-        cumulative += rows_loaded
-        entry = spark.createDataFrame([(year, rows_loaded, cumulative)], log_schema)
+        entry = spark.createDataFrame([(year, first_day, last_day, rows_loaded)], log_schema)
         entry.coalesce(1).write.mode("append").parquet(log_path)
-    return read_table(spark, log_path, _schema(spark, log_schema)).dropDuplicates(["batch_year"])
+    # A later entry of a year covers at least the days of the earlier ones.
+    widest = F.max_by("rows_loaded", F.datediff("last_day", "first_day"))
+    loaded = read_table(spark, log_path, log_schema).groupBy("batch_year").agg(widest.alias("rows_loaded"))
+    total = F.sum("rows_loaded").over(Window.orderBy("batch_year"))
+    return loaded.withColumn("cumulative_rows", total)
 
 
 def _schema(spark: SparkSession, ddl: str):
