@@ -4,10 +4,11 @@ import datetime as dt
 import glob
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators.merge import high_water_mark
-from tidemark.plans import bronze, ingest, silver
+from tidemark.plans import bronze, ingest, promotions, quality, silver
 from tidemark.sources.layers import Lake, read_table, write_days
 from tidemark.sources.tables import BRONZE_HITS, HIT_FEED, HIT_FEED_INCREMENT, TRANSACTIONS
 
@@ -156,3 +157,55 @@ def test_quarantine_writes_both_outputs_and_rerun_replaces(spark, scratch):
         out = bronze.quarantine_transactions(lake, spark.createDataFrame(rows, TRANSACTIONS))
     assert sorted((r.order_id, r.reason) for r in out.collect()) == [
         (1, None), (2, "bad_amount"), (3, "bad_timestamp")]
+
+
+def test_restated_order_leaves_its_old_day_empty(spark, scratch):
+    lake = Lake(scratch)
+    late = dt.datetime(2024, 2, 1)
+    bronze.seed_transaction_store(lake, spark.createDataFrame([tx(1, "2023-01-01"), tx(2, "2023-01-02")], TRANSACTIONS))
+    moved = spark.createDataFrame([tx(1, "2023-01-03", 6.0, loaded=late)], TRANSACTIONS)
+    for _ in range(2):
+        bronze.upsert_transactions(lake, moved)
+        stored = bronze.bronze_transactions(spark, lake).collect()
+        assert sorted((r.order_id, str(r.utc_date)) for r in stored) == [(1, "2023-01-03"), (2, "2023-01-02")]
+
+
+@pytest.mark.parametrize("committed", [["2023-07-03"], []])
+def test_promotion_stopped_while_writing_is_made_good_by_a_rerun(spark, scratch, monkeypatch, committed):
+    stored = spark.createDataFrame([tx(1, "2023-06-30"), tx(2, "2023-06-30")], TRANSACTIONS)
+    days = ["2023-07-01", "2023-07-02", "2023-07-03"]
+    export = spark.createDataFrame([tx(3 + i, d) for i, d in enumerate(days)], TRANSACTIONS)
+    stopped, whole = Lake(f"{scratch}/a"), Lake(f"{scratch}/b")
+    for lake in (stopped, whole):
+        bronze.seed_bronze_transactions(lake, stored)
+    expected = bronze.promote_transactions(whole, export)
+
+    def stop(df, path, **options):
+        write_days(df.where(F.col("utc_date").isin(committed)), path, **options)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(promotions, "write_days", stop)
+        with pytest.raises(InterruptedError):
+            bronze.promote_transactions(stopped, export)
+    for _ in range(2):
+        assert sorted(bronze.promote_transactions(stopped, export)) == sorted(expected)
+        assert rows_of(bronze.bronze_transactions(spark, stopped)) == rows_of(bronze.bronze_transactions(spark, whole))
+
+
+def test_columns_that_no_code_names_are_reported_and_reach_bronze(spark, scratch):
+    feed = spark.createDataFrame([_hit(1, "2023-06-30")], HIT_FEED)
+    export = spark.createDataFrame([_hit(3, "2023-07-01", increment=True)], HIT_FEED_INCREMENT)
+    export = export.withColumn("referrer", F.lit("search")).drop("ip").withColumn("visit_num", F.col("visit_num").cast("string"))
+    feed.write.parquet(f"{scratch}/hit_feed.parquet")
+    export.write.parquet(f"{scratch}/hit_feed_increment.parquet")
+    changes = {r.column_name: r.change for r in quality.schema_drift(spark, scratch).collect()}
+    assert changes == {"referrer": "added", "browser": "added", "ip": "removed", "currency": "removed",
+                       "visit_num": "retyped", "hit_time_gmt": "retyped"}
+    lake = Lake(f"{scratch}/lake")
+    bronze.seed_bronze_hits(lake, feed)
+    bronze.promote_hits(lake, export)
+    found = {r.column_name: r.change for r in spark.read.parquet(lake.findings("hit_feed/schema_drift")).collect()}
+    assert found == changes
+    held = {r.hitid_high: r for r in bronze.bronze_hits(spark, lake).collect()}
+    assert held[1].referrer is None and held[3].referrer == "search" and held[3].ip is None and held[3].visit_num == 1

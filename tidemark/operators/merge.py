@@ -24,8 +24,8 @@ def high_water_mark(table: DataFrame, day_col: str = "utc_date") -> dt.date | No
 def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``df`` in the columns and types of ``schema``.
 
-    Missing columns become NULL; text read into integer columns uses
-    ``try_cast`` so empty or malformed text becomes NULL.
+    Missing columns become NULL, and so do values that don't fit a retyped
+    column, such as empty text in an integer column.
     """
     have = {f.name: f.dataType for f in df.schema.fields}
     cols: list[Column] = []
@@ -37,10 +37,16 @@ def align_to(df: DataFrame, schema: T.StructType) -> DataFrame:
         elif isinstance(have[f.name], T.StringType):
             cols.append(F.trim(F.col(f.name)).try_cast(f.dataType).alias(f.name))
         else:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
     return df.select(*cols)
 
 
+def with_added_columns(schema: T.StructType, incoming: T.StructType) -> T.StructType:
+    """``schema`` and, before its last column, those of ``incoming`` that it lacks."""
+    added = [f for f in incoming.fields if f.name not in schema.fieldNames()]
+    return T.StructType([*schema.fields[:-1], *added, schema.fields[-1]])
+
+
 def align_hits(hits: DataFrame) -> DataFrame:
     """Hits of any export in the bronze schema."""
     return align_to(hits, BRONZE_HITS)
@@ -60,13 +66,12 @@ def first_copy_per_hit(hits: DataFrame, priority: Column | None = None) -> DataF
 def hits_not_in(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """Candidate hits whose id is not already stored.
 
-    The stored ids are probed with the candidates' ids (the small side when
-    an increment meets a large table), and only the matches travel back for
-    the anti join, so the stored table is scanned but never shuffled.
+    A hit that is sent again keeps its day, so only the candidates' days are
+    read from the stored table, however long its history.
     """
-    ids = candidates.select(*HIT_ID).distinct()
-    seen = stored.select(*HIT_ID).join(ids, HIT_ID, "left_semi").distinct()
-    return candidates.join(seen, HIT_ID, "left_anti")
+    days = [r["utc_date"] for r in candidates.select("utc_date").distinct().collect()]
+    same_days = F.col("utc_date").isNull() | F.col("utc_date").isin([d.isoformat() for d in days if d])
+    return candidates.join(stored.where(same_days).select(*HIT_ID), HIT_ID, "left_anti")
 
 
 def upsert_winners(stored: DataFrame, export: DataFrame) -> DataFrame:

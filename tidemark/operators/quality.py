@@ -91,11 +91,15 @@ def duplicate_keys(df: DataFrame, table_name: str, key_cols: Sequence[str]) -> D
 
 
 def column_findings(df: DataFrame, time_columns: Sequence[str] = ()) -> DataFrame:
-    """``null_count`` of every column and ``min``/``max`` of the time columns, from one aggregate."""
+    """``null_count`` of every column and ``min``/``max`` of the time columns, from one aggregate.
+
+    Time columns hold epoch seconds; where an export brings them as text, they are compared as numbers.
+    """
     aggs = [F.count_if(F.col(f"`{c}`").isNull()).cast("string").alias(f"null_count|{c}") for c in df.columns]
-    for c in time_columns:
-        aggs.append(F.min(c).cast("string").alias(f"min|{c}"))
-        aggs.append(F.max(c).cast("string").alias(f"max|{c}"))
+    for c in [c for c in time_columns if c in df.columns]:
+        seconds = F.trim(F.col(c).cast("string")).try_cast("bigint")
+        aggs.append(F.min(seconds).cast("string").alias(f"min|{c}"))
+        aggs.append(F.max(seconds).cast("string").alias(f"max|{c}"))
     wide = df.agg(*aggs)
     long = wide.unpivot([], wide.columns, "name", "value")
     parts = F.split(F.col("name"), r"\|", 2)

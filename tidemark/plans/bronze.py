@@ -1,11 +1,10 @@
 """Bronze promotion and merges of later exports.
 
-Each promotion reads the table's own high-water mark, stores its quality
-findings before touching bronze, and rewrites only the days it promotes.
-New day contents are materialized in the checkpoint folder before the
-overwrite, because they are computed from the very partitions being
-replaced. Every step is idempotent: running it again with the same inputs
-leaves bronze as it is.
+Each promotion starts from the table's own high-water mark, stores its
+quality findings before touching bronze, and rewrites only the days it
+promotes. The new contents of those days are stored and logged before they
+replace anything (see ``promotions``), so a run stopped anywhere is made good
+by the next one, and running again with the same inputs leaves bronze as it is.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators import merge, quality, reconcile
+from tidemark.plans import promotions
 from tidemark.plans.ingest import DEFAULT_AS_OF, DIMENSIONS, land_dimensions
 from tidemark.session import materialize, run_folder
-from tidemark.sources.layers import Lake, read_table, write_days
-from tidemark.sources.tables import BRONZE_HITS, TRANSACTIONS, read_source
+from tidemark.sources.layers import Lake, clear_days, read_table, write_days
+from tidemark.sources.tables import BRONZE_HITS, HIT_FEED, TRANSACTIONS, read_export, read_source
 
 HITS = "hit_feed"
 TRANSACTIONS_TABLE = "shop_transactions"
@@ -34,11 +34,8 @@ def _day(value: dt.date) -> F.Column:
     return F.lit(value.isoformat()).cast("date")
 
 
-def _promotion_window(mark: dt.date | None, as_of: str | dt.date) -> F.Column:
-    hi = _date(as_of) - dt.timedelta(days=1)
-    if mark is None:
-        return F.col("utc_date") <= _day(hi)
-    return F.col("utc_date").between(_day(mark), _day(hi))
+def _promotion_window(first_day: str, as_of: dt.date) -> F.Column:
+    return F.col("utc_date").between(F.lit(first_day).cast("date"), _day(as_of - dt.timedelta(days=1)))
 
 
 def _store_findings(lake: Lake, name: str, findings: DataFrame) -> None:
@@ -46,11 +43,12 @@ def _store_findings(lake: Lake, name: str, findings: DataFrame) -> None:
 
 
 def bronze_hits(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table(spark, lake.bronze(HITS), BRONZE_HITS)
+    return read_table(spark, lake.bronze(HITS), promotions.held_schema(spark, lake, HITS, BRONZE_HITS))
 
 
 def bronze_transactions(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_table(spark, lake.bronze(TRANSACTIONS_TABLE), TRANSACTIONS)
+    schema = promotions.held_schema(spark, lake, TRANSACTIONS_TABLE, TRANSACTIONS)
+    return read_table(spark, lake.bronze(TRANSACTIONS_TABLE), schema)
 
 
 def promote_hits(
@@ -60,22 +58,25 @@ def promote_hits(
 
     Export rows from bronze's mark to the day before ``as_of`` are aligned
     to the bronze schema, reduced to one row per hit id, and added unless
-    their id is already stored. The promoted days are rewritten with their
-    stored rows plus the new ones.
+    their id is already stored. Columns new in the export are added to
+    bronze. The promoted days are rewritten with their stored rows plus the
+    new ones.
     """
-    spark = export.sparkSession
+    spark, as_of = export.sparkSession, _date(as_of)
+    first_day = promotions.begin(spark, lake, HITS, BRONZE_HITS, as_of, tuple(merge.HIT_ID))
     bronze = bronze_hits(spark, lake)
-    mark = merge.high_water_mark(bronze)
-    window = _promotion_window(mark, as_of)
+    window = _promotion_window(first_day, as_of)
     staged = export.where(window)
-    _store_findings(lake, "hit_feed/schema_drift", quality.schema_drift(bronze, export))
+    known = bronze if promotions.is_promoted(spark, lake, HITS) else bronze.select(*HIT_FEED.fieldNames())
+    _store_findings(lake, "hit_feed/schema_drift", quality.schema_drift(known, export))
     _store_findings(lake, "hit_feed/quality", quality.clickstream_quality_report(staged, None))
     if controls is not None:
         _store_findings(lake, "hit_feed/reconciliation", reconcile.traffic_reconciliation(staged, controls))
-    new = merge.hits_not_in(merge.first_copy_per_hit(merge.align_hits(staged)), bronze)
-    content = materialize(merge.first_copy_per_hit(bronze.where(window)).unionByName(new))
-    write_days(content, lake.bronze(HITS), sort_cols=tuple(merge.HIT_ID))
-    return [r["utc_date"] for r in content.select("utc_date").distinct().collect()]
+    schema = merge.with_added_columns(bronze.schema, export.schema)
+    stored = merge.align_to(bronze.where(window), schema)
+    new = merge.hits_not_in(merge.first_copy_per_hit(merge.align_to(staged, schema)), stored)
+    content = merge.first_copy_per_hit(stored).unionByName(new)
+    return promotions.replace_days(lake, HITS, content, as_of, first_day, tuple(merge.HIT_ID))
 
 
 def promote_transactions(lake: Lake, export: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> list[dt.date]:
@@ -83,18 +84,18 @@ def promote_transactions(lake: Lake, export: DataFrame, as_of: str | dt.date = D
 
     Days from the mark to the day before ``as_of`` become the distinct whole
     rows among their stored and exported rows; earlier days keep their rows
-    exactly, repeats included.
+    exactly, repeats included. Columns new in the export are added to bronze.
     """
-    spark = export.sparkSession
+    spark, as_of = export.sparkSession, _date(as_of)
+    first_day = promotions.begin(spark, lake, TRANSACTIONS_TABLE, TRANSACTIONS, as_of, ("order_id",))
     bronze = bronze_transactions(spark, lake)
-    mark = merge.high_water_mark(bronze)
-    window = _promotion_window(mark, as_of)
+    window = _promotion_window(first_day, as_of)
     staged = export.where(window)
     _store_findings(lake, "transactions/quality", quality.transaction_quality_report(staged))
     _store_findings(lake, "transactions/schema_drift", quality.schema_drift(bronze, export))
-    content = materialize(bronze.where(window).unionByName(merge.align_to(staged, TRANSACTIONS)).distinct())
-    write_days(content, lake.bronze(TRANSACTIONS_TABLE), sort_cols=("order_id",))
-    return [r["utc_date"] for r in content.select("utc_date").distinct().collect()]
+    schema = merge.with_added_columns(bronze.schema, export.schema)
+    content = merge.align_to(bronze.where(window), schema).unionByName(merge.align_to(staged, schema)).distinct()
+    return promotions.replace_days(lake, TRANSACTIONS_TABLE, content, as_of, first_day, ("order_id",))
 
 
 def seed_bronze_transactions(lake: Lake, transactions: DataFrame) -> None:
@@ -133,7 +134,7 @@ def clickstream_bronze_promotion(spark: SparkSession, source_dir: str, as_of: st
     lake = seeded_lake(spark, "clickstream-promotion", source_dir, (HITS,))
     promote_hits(
         lake,
-        read_source(spark, source_dir, "hit_feed_increment"),
+        read_export(spark, source_dir, "hit_feed_increment"),
         read_source(spark, source_dir, "traffic_controls"),
         as_of,
     )
@@ -143,7 +144,7 @@ def clickstream_bronze_promotion(spark: SparkSession, source_dir: str, as_of: st
 def transactions_bronze_promotion(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Check the transaction export and promote its new days into bronze; return bronze afterwards."""
     lake = seeded_lake(spark, "transactions-promotion", source_dir, (TRANSACTIONS_TABLE,))
-    promote_transactions(lake, read_source(spark, source_dir, "transaction_increment"), as_of)
+    promote_transactions(lake, read_export(spark, source_dir, "transaction_increment"), as_of)
     return bronze_transactions(spark, lake)
 
 
@@ -174,8 +175,8 @@ def refresh_bronze(lake: Lake, exports: dict[str, DataFrame], as_of: str | dt.da
 
 
 def exports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    names = ("hit_feed_increment", "transaction_increment", "traffic_controls", *DIMENSIONS)
-    return {n: read_source(spark, source_dir, n) for n in names}
+    facts = {n: read_export(spark, source_dir, n) for n in ("hit_feed_increment", "transaction_increment")}
+    return facts | {n: read_source(spark, source_dir, n) for n in ("traffic_controls", *DIMENSIONS)}
 
 
 def bronze_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -208,7 +209,8 @@ def upsert_transactions(lake: Lake, export: DataFrame) -> list[dt.date]:
     """Merge a transaction export into the store: restatements replace, late rows add, repeats collapse.
 
     Only days holding an exported row or a stored row of an exported key are
-    rewritten.
+    rewritten. A restated order that moved to another day leaves its old one,
+    even if nothing else is left there.
     """
     spark = export.sparkSession
     stored = bronze_transactions(spark, lake)
@@ -222,6 +224,8 @@ def upsert_transactions(lake: Lake, export: DataFrame) -> list[dt.date]:
         return []
     content = materialize(merge.upsert_winners(stored.where(F.col("utc_date").isin(*days)), export))
     write_days(content, lake.bronze(TRANSACTIONS_TABLE), sort_cols=("order_id",))
+    left = {r["utc_date"].isoformat() for r in content.select("utc_date").distinct().collect()}
+    clear_days(content, lake.bronze(TRANSACTIONS_TABLE), [d for d in days if d not in left])
     return [dt.date.fromisoformat(d) for d in days]
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import quality, reconcile
-from tidemark.sources.tables import SCHEMAS, SOURCE_TABLES, read_source
+from tidemark.sources.tables import SCHEMAS, SOURCE_TABLES, read_export, read_source
 
 # Tables whose rows with equal values in these columns are exact copies.
 COPY_KEYS = {"hit_feed": quality.HIT_KEY, "hit_feed_increment": quality.HIT_KEY}
@@ -57,7 +57,7 @@ def transaction_quality_report(spark: SparkSession, source_dir: str) -> DataFram
 def schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """Columns that differ between the stored and the incoming clickstream."""
     return quality.schema_drift(
-        read_source(spark, source_dir, "hit_feed"), read_source(spark, source_dir, "hit_feed_increment")
+        read_export(spark, source_dir, "hit_feed"), read_export(spark, source_dir, "hit_feed_increment")
     )
 
 

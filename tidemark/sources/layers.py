@@ -88,6 +88,16 @@ def write_days(
     )
 
 
+def clear_days(like: DataFrame, path: str, days: list[str], day_col: str = "utc_date") -> None:
+    """Leave no rows in the given days of a table with the columns of ``like``.
+
+    Replacing days by their new rows can't reach a day without any.
+    """
+    empty = like.sparkSession.createDataFrame([], like.drop(day_col).schema)
+    for day in days:
+        empty.write.mode("overwrite").parquet(f"{path}/{day_col}={day}")
+
+
 def write_whole(df: DataFrame, path: str, order_cols: tuple[str, ...] = (), fmt: str = "parquet") -> None:
     """Overwrite an unpartitioned small table (a report), as one file in ``order_cols`` order."""
     out = df.coalesce(1)

@@ -152,5 +152,10 @@ def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
 
 
+def read_export(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Read one exported table with the columns and types its file has, declared or not."""
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
+
+
 def read_sources(spark: SparkSession, source_dir: str, *tables: str) -> list[DataFrame]:
     return [read_source(spark, source_dir, t) for t in tables]
