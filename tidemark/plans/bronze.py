@@ -189,7 +189,7 @@ def merge_hits(lake: Lake, export: DataFrame) -> list[dt.date]:
     """Merge every export hit, whatever its day, into bronze; a stored hit wins over an exported one."""
     spark = export.sparkSession
     bronze = bronze_hits(spark, lake)
-    new = materialize(merge.hits_not_in(merge.first_copy_per_hit(merge.align_hits(export)), bronze))
+    new = materialize(merge.hits_not_in(merge.first_copy_per_hit(merge.align_to(export, bronze.schema)), bronze))
     days = [r["utc_date"] for r in new.select("utc_date").distinct().collect()]
     if days:
         touched = bronze.where(F.col("utc_date").isin(*[d.isoformat() for d in days]))
@@ -214,7 +214,7 @@ def upsert_transactions(lake: Lake, export: DataFrame) -> list[dt.date]:
     """
     spark = export.sparkSession
     stored = bronze_transactions(spark, lake)
-    export = merge.align_to(export, TRANSACTIONS)
+    export = merge.align_to(export, stored.schema)
     keys = export.select(*merge.TRANSACTION_KEY).distinct()
     replaced = stored.join(keys, [stored.order_id == keys.order_id,
                                   stored.transaction_type.eqNullSafe(keys.transaction_type)], "left_semi")
