@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps,
-with the columns of ``documents``; the last returns the packed pieces.
+with the columns of ``documents``; the last returns the packed pieces with their token ids.
 ``run`` writes every stage's result to the shared checkpoint folder and goes
 on from there, so a lost executor costs no finished stage.
 """

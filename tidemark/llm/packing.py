@@ -10,7 +10,6 @@ pieces of each length to the planned places.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.arrays import slices
+from tidemark.llm.arrays import ranges, slices
 from tidemark.llm.stored import stored
 from tidemark.llm.word_ids import WordIds
 
@@ -30,29 +29,29 @@ NUMBERED_TOGETHER = 2_000
 SLICE_BYTES = 4_000_000
 
 
-def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
+def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0) -> DataFrame:
     """Each document's tokens, closed by ``end_id`` and cut where they pass ``capacity``.
 
     Columns: ``doc_id``, ``piece`` from 0, ``start`` (the document's tokens
-    before it), ``length``, ``ids_crc32`` over the ids as little-endian 32-bit
-    numbers, and ``ids`` if wanted. A null text is an empty one, which still
-    has its closing token.
+    before it), ``length`` and ``ids``. A null text is an empty one, which
+    still has its closing token.
     """
     fields = [("doc_id", T.LongType()), ("piece", T.IntegerType()), ("start", T.LongType()), ("length", T.LongType())]
-    fields += [("ids_crc32", T.LongType())] + [("ids", T.ArrayType(T.IntegerType()))] * with_ids
-    names = [name for name, _ in fields]
+    fields += [("ids", T.ArrayType(T.IntegerType()))]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordIds(tokenizer)
         for part in (part for batch in batches for part in slices(batch, "text", SLICE_BYTES)):
-            rows, (every, edges) = [], encoder.encode(part["text"])
-            for doc_id, lo, hi in zip(part["doc_id"].to_pylist(), edges, edges[1:]):
-                ids = np.append(every[lo:hi], np.uint32(end_id)).astype("<u4")
-                for piece, start in enumerate(range(0, len(ids), capacity)):
-                    own = ids[start : start + capacity]
-                    rows.append((doc_id, piece, start, len(own), zlib.crc32(own.tobytes()), *[own.view(np.int32)] * with_ids))
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+            every, edges = encoder.encode(part["text"])
+            ids = np.insert(np.asarray(every).astype(np.int32), edges[1:], end_id)
+            sizes = np.diff(edges) + 1
+            many = -(-sizes // capacity)
+            piece = ranges(np.zeros(len(many), np.int64), many)
+            start = piece * capacity
+            length = np.minimum(np.repeat(sizes, many) - start, capacity)
+            own = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(length)), pa.int32()), pa.array(ids))
+            columns = [part["doc_id"].take(pa.array(np.repeat(np.arange(len(many)), many))), pa.array(piece, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(start), pa.array(length), own], [name for name, _ in fields])
 
     chosen = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     return chosen.mapInArrow(cut, T.StructType([T.StructField(*f) for f in fields]))
@@ -127,14 +126,14 @@ def plan(counts: dict[int, int], capacity: int) -> Places:
     return Places(*np.array(sorted(rows), np.int64).reshape(-1, 4).T)
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, with_ids: bool = False) -> DataFrame:
-    """The columns of ``pieces`` with the ``sequence_id`` and ``offset`` at which each piece is packed.
+def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """The columns of ``pieces``, token ids included, with the ``sequence_id`` and ``offset`` at which each piece is packed.
 
     Only documents longer than ``capacity`` are cut. Sequences have no gaps,
     and none is longer than ``capacity``. Rows that repeat a document are
     packed as often as they come; an empty table gives no rows.
     """
-    cut = stored(pieces(docs, tokenizer, capacity, end_id, with_ids), "pieces")
+    cut = stored(pieces(docs, tokenizer, capacity, end_id), "pieces")
     counts = {r["length"]: r["count"] for r in cut.groupBy("length").count().collect()}  # at most ``capacity`` rows
     places = plan(counts, capacity)
     spread = max(counts.values(), default=0) // NUMBERED_TOGETHER + 1
@@ -145,13 +144,9 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0,
     numbered = dealt.withColumn("within", within).join(lots, ["length", "lot"])
     numbered = numbered.select(*cut.columns, (F.col("within") + F.col("before")).cast("long").alias("number"))
 
-    names = [*cut.columns, "sequence_id", "offset"]
+    # Only numbers go through Python here; the ids stay where they are.
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(c) for c in places.of(length.to_numpy(), number.to_numpy())], ["sequence_id", "offset"])
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sequence, offset = places.of(batch["length"].to_numpy(), batch["number"].to_numpy())
-            columns = [*batch.columns[:-1], pa.array(sequence), pa.array(offset)]
-            yield pa.RecordBatch.from_arrays(columns, names)
-
-    out = T.StructType([*cut.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
-    return numbered.mapInArrow(place, out)
+    return numbered.withColumn("place", place("length", "number")).select(*cut.columns, "place.sequence_id", "place.offset")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,21 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """``packed`` with ``ids_crc32``, over the ids as little-endian 32-bit numbers, in place of ``ids``."""
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        values, edges = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+        return pa.array([zlib.crc32(values[lo:hi]) for lo, hi in zip(edges, edges[1:])], pa.int64())
+
+    return packed.select(*[checksum("ids").alias("ids_crc32") if c == "ids" else c for c in packed.columns])
+
+
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into training sequences of at most 2048 tokens."""
-    return packing.pack(_table(spark, folder, "documents"), word_tokenizer(), capacity=2048, end_id=0)
+    """All documents packed into training sequences of at most 2048 tokens, with a checksum of each packed piece."""
+    packed = packing.pack(_table(spark, folder, "documents"), word_tokenizer(), capacity=2048, end_id=0)
+    return with_checksums(packed)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
