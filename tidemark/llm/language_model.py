@@ -1,12 +1,15 @@
 """Language-model scores from a hashed maximum-entropy model.
 
 A token's probability is that of its class in context times that of the token
-within its class. The class comes from a softmax over two hashed features of
-the three tokens before it: the last token (a long word by its class), and,
-skipping that, the classes of the two before. Tasks update the weights on their own documents
-by gradient steps, and the updates of all tasks are averaged by how often each
-feature was seen. Within a class, tokens follow their smoothed counts over all
-training documents; unseen tokens share one place in each class.
+within its class, and both follow hashed features of the three tokens before
+it: the last word, the last two classes, and, skipping the last, the two
+classes before. The class comes from a softmax. Within a class, the leading
+bits of a token's hash lead through a binary tree; each turn is a logistic
+choice that starts from the tokens counted on either side and shifts with the
+same features. The few tokens that share a leaf follow their smoothed counts,
+and unseen tokens share one place in each leaf. Tasks update the weights on
+their own documents by gradient steps, and the updates of all tasks are
+averaged by how often each feature was seen.
 """
 
 from __future__ import annotations
@@ -23,13 +26,21 @@ from tidemark.llm.arrays import lower_ascii, mix, slices, utf8, word_hashes, wor
 from tidemark.llm.exchange import PART_BYTES, in_parts, pack, unpack
 from tidemark.llm.stored import stored
 
-CLASSES, FEATURES = 32, 4096
+CLASSES, FEATURES = 64, 4096
+#: Turns of the tree in each class, and its leaves.
+TURNS = 10
+LEAVES = 1 << TURNS
+#: Rows of weights for the turns; each of their cells serves some pairs of a feature and a turn.
+TURN_ROWS = 4096
+ROWS = FEATURES + 1 + TURN_ROWS
 #: Words of up to three bytes fall into classes of their own; longer ones go by their last two bytes.
-SHORT_CLASSES = 7
+SHORT_CLASSES = 15
 END = np.uint64(0x454E44)
 #: Passes in which all training documents are seen once between them, with the weights averaged after each.
 ROUNDS = 2
-BATCH, RATE = 4_096, 0.2
+BATCH, RATE = 8_192, 0.2
+#: Tokens whose turns are learned from at once, and the weight of the starting point against them.
+TURN_BATCH, HOLD = 32_768, 4.0
 #: Tasks whose updates are added up together before the sums meet.
 LOTS = 64
 
@@ -58,45 +69,102 @@ class Tokens:
         return Tokens(hashes, classes, edges)
 
     def contexts(self) -> np.ndarray:
-        """The two features before each token, as rows of the weights."""
+        """Hashes of the three features before each token."""
         before = np.arange(len(self.hashes)) - np.repeat(self.edges[:-1], np.diff(self.edges))
         past = [np.where(before >= k, np.roll(self.classes, k), CLASSES).astype(np.uint64) for k in (1, 2, 3)]
-        long = past[0] < CLASSES - SHORT_CLASSES - 1
-        last = np.where(long | (before < 1), past[0], np.roll(self.hashes, 1))
-        skip = past[1] * np.uint64(CLASSES + 1) + past[2] + np.uint64(1 << 20)
-        return np.stack([mix(f + np.uint64(1)) % np.uint64(FEATURES) for f in (last, skip)]).astype(np.int64)
+        word = np.where(before >= 1, np.roll(self.hashes, 1), np.uint64(0))
+        pair, skip = past[0] * np.uint64(128) + past[1], past[1] * np.uint64(128) + past[2] + np.uint64(1 << 20)
+        return np.stack([mix(f + np.uint64(1)) for f in (word, pair, skip)])
 
+    def leaves(self) -> np.ndarray:
+        """The leaf of each token, numbered through all classes."""
+        return leaf(self.hashes, self.classes)
 
-def _log_chances(weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
-    """Log probability of every class after each context; the last row of the weights is common to all."""
-    logits = weights[contexts[0]] + weights[contexts[1]] + weights[-1]
+
+def leaf(hashes: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    return classes * LEAVES + (hashes >> np.uint64(64 - TURNS)).astype(np.int64)
+
+
+def starting_odds(sizes: np.ndarray) -> np.ndarray:
+    """Log odds of the second side at each turn of each class's tree, from the sizes of all leaves."""
+    odds, level = np.zeros((CLASSES, LEAVES), np.float32), sizes.reshape(CLASSES, LEAVES)
+    for turn in reversed(range(TURNS)):
+        odds[:, 1 << turn : 2 << turn] = np.log(level[:, 1::2] / level[:, ::2])
+        level = level[:, ::2] + level[:, 1::2]
+    return odds.ravel()
+
+
+_TURN_HASHES = mix(np.arange(1, CLASSES * LEAVES + 1, dtype=np.uint64)).astype(np.uint32)
+
+
+def _turns(weights: np.ndarray, odds: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each token and turn: the weights' cells, the side taken as 1 or -1, and the log odds of that side."""
+    turn, own = np.arange(TURNS), leaves[:, None] % LEAVES
+    node = (leaves[:, None] - own) + (1 << turn) + (own >> (TURNS - turn))
+    side = ((own >> (TURNS - 1 - turn) & 1) * 2 - 1).astype(np.float32)
+    # The upper half of each feature's hash, as the lower bits choose the rows of the classes.
+    cells = ((contexts >> np.uint64(32)).astype(np.uint32)[:, :, None] ^ _TURN_HASHES[node]) % np.uint32(TURN_ROWS * CLASSES)
+    return cells, side, side * (odds[node] + weights[FEATURES + 1 :].reshape(-1)[cells].sum(axis=0))
+
+
+def _log_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Log probability of every class after each context; one row of the weights is common to all."""
+    logits = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + weights[FEATURES]
     logits -= logits.max(axis=1, keepdims=True)
     return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
 
-def _updates(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _rows(contexts: np.ndarray) -> np.ndarray:
+    """The rows of the weights that the features have for the classes."""
+    return (contexts % np.uint64(FEATURES)).astype(np.uint16)
+
+
+def log_probabilities(weights: np.ndarray, odds: np.ndarray, tokens: Tokens) -> np.ndarray:
+    """Natural log of the probability of each token's class and of its leaf within the class, in context."""
+    contexts, leaves, found = tokens.contexts(), tokens.leaves(), np.zeros(len(tokens.hashes))
+    for lo in range(0, len(found), BATCH):
+        some = slice(lo, lo + BATCH)
+        chances = _log_chances(weights, _rows(contexts[:, some]))
+        taken = _turns(weights, odds, contexts[:, some], leaves[some])[2]
+        found[some] = chances[np.arange(len(chances)), tokens.classes[some]] - np.logaddexp(0, -taken).sum(axis=1)
+    return found
+
+
+def _updates(start: np.ndarray, odds: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What a task's documents change in the weights, with each feature's number of tokens."""
-    weights, past = start.copy(), np.full(len(start), 1e-3, np.float32)
+    weights, past = start.copy(), np.full(FEATURES + 1, 1e-3, np.float32)
+    turn_weights, turn_past = weights[FEATURES + 1 :].reshape(-1), np.full(TURN_ROWS * CLASSES, HOLD)
     seen, lot = np.zeros(len(start)), 0
     for part in (part for batch in batches for part in slices(batch, "text")):
         tokens = Tokens.of(part["text"])
         lot = int(tokens.hashes[0] % np.uint64(LOTS)) if not seen.any() else lot
-        contexts = tokens.contexts()
+        contexts, leaves = tokens.contexts(), tokens.leaves()
+        rows_of = _rows(contexts)
         for lo in range(0, len(tokens.hashes), BATCH):
-            own, target = contexts[:, lo : lo + BATCH], tokens.classes[lo : lo + BATCH]
+            own, target = rows_of[:, lo : lo + BATCH], tokens.classes[lo : lo + BATCH]
             error = np.exp(_log_chances(weights, own))
             error[np.arange(len(target)), target] -= 1
-            counts = np.bincount(own.ravel(), minlength=FEATURES + 1)
-            counts[FEATURES] = len(target)
-            cells = (own[:, :, None] * CLASSES + np.arange(CLASSES)).ravel()
-            slope = np.bincount(cells, np.broadcast_to(error, (2, *error.shape)).ravel(), counts.size * CLASSES).reshape(-1, CLASSES)
-            slope[FEATURES] = error.sum(axis=0)
-            rows = np.flatnonzero(counts)
-            slope, counts = slope[rows], counts[rows]
+            order = np.argsort(own.ravel(), kind="stable")
+            rows = own.ravel()[order].astype(np.int64)
+            edges = np.append(0, np.flatnonzero(np.diff(rows)) + 1)
+            slope = np.vstack([np.add.reduceat(error[order % len(target)], edges, axis=0), error.sum(axis=0)])
+            counts = np.append(np.diff(np.append(edges, len(order))), len(target)).astype(np.float32)
+            rows = np.append(rows[edges], FEATURES)
             slope /= np.sqrt(counts)[:, None]
             past[rows] += (slope**2).mean(axis=1)
             weights[rows] -= RATE * slope / np.sqrt(past[rows] * CLASSES)[:, None]
             seen[rows] += counts
+        for lo in range(0, len(tokens.hashes), TURN_BATCH):
+            some = slice(lo, lo + TURN_BATCH)
+            cells, side, taken = _turns(weights, odds, contexts[:, some], leaves[some])
+            error = -side / (1 + np.exp(np.minimum(taken, 80)))
+            cells, size = cells.reshape(len(cells), -1), len(turn_past)
+            slope = sum(np.bincount(c, error.ravel(), size) for c in cells)
+            counts = sum(np.bincount(c, minlength=size) for c in cells)
+            slope /= np.sqrt(np.maximum(counts, 1))
+            turn_past += slope**2
+            turn_weights -= RATE * slope / np.sqrt(turn_past)
+            seen[FEATURES + 1 :] += counts.reshape(-1, CLASSES).sum(axis=1)
     rows = np.flatnonzero(seen)
     change = ((weights - start)[rows] * seen[rows, None]).astype(np.float32)
     for lo in range(0, len(rows), 512):
@@ -108,22 +176,22 @@ def _updates(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _added(table: pa.Table) -> pa.Table:
     """The sums of some tasks' updates, by feature."""
-    total = np.zeros((FEATURES + 1, CLASSES + 1), np.float32)
+    total = np.zeros((ROWS, CLASSES + 1), np.float32)
     for rows, sums in zip(unpack(table["rows"], np.int32), unpack(table["sums"], np.float32)):
         total[rows] += sums.reshape(len(rows), -1)
     rows = np.flatnonzero(total[:, 0])
     return pa.table({"lot": pa.array([0]), "share": table["share"][:1], "rows": [rows.astype(np.int32).tobytes()], "sums": [total[rows].tobytes()]})
 
 
-def train(docs: DataFrame, rounds: int = ROUNDS) -> np.ndarray:
+def train(docs: DataFrame, odds: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
     """The weights after every row of ``docs`` has been learned from once."""
-    weights = np.zeros((FEATURES + 1, CLASSES), np.float32)
+    weights = np.zeros((ROWS, CLASSES), np.float32)
     kind = "lot long, share long, rows binary, sums binary"
     for number in range(rounds):
         own = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == number).select("text")
-        updates = own.mapInArrow(lambda batches, weights=weights: _updates(weights, batches), kind)
+        updates = own.mapInArrow(lambda batches, weights=weights: _updates(weights, odds, batches), kind)
         sums = updates.groupBy("lot", "share").applyInArrow(_added, kind).groupBy("share").applyInArrow(_added, kind)
-        total = np.zeros((FEATURES + 1, CLASSES + 1), np.float32)
+        total = np.zeros((ROWS, CLASSES + 1), np.float32)
         for row in sums.select("rows", "sums").collect():  # as large as the weights, whatever the corpus
             at = np.frombuffer(row["rows"], np.int32)
             total[at] += np.frombuffer(row["sums"], np.float32).reshape(len(at), -1)
@@ -139,7 +207,7 @@ def _tokens(table: pa.Table) -> Tokens:
 
 
 def _counted(table: pa.Table) -> pa.Table:
-    """A bucket's answers: how often each part's tokens occur in training; and, as part -1, each class's tokens and types."""
+    """A bucket's answers: how often each part's tokens occur in training; and, as part -1, the tokens and types of its leaves."""
     keys, facts = unpack(table["keys"], np.uint64), unpack(table["facts"], np.int32)
     every, told = np.concatenate(keys), np.concatenate(facts)
     order = np.argsort(every, kind="stable")
@@ -148,7 +216,8 @@ def _counted(table: pa.Table) -> pa.Table:
     classes = told[order[edges]] % CLASSES
     counts = np.empty(len(every), np.int64)
     counts[order] = np.repeat(sums, np.diff(np.append(edges, len(every))))
-    totals = np.stack([np.bincount(classes, sums, CLASSES), np.bincount(classes, sums > 0, CLASSES)]).astype(np.int64)
+    leaves, at = np.unique(leaf(every[order[edges]], classes), return_inverse=True)
+    totals = np.stack([leaves, np.bincount(at, sums), np.bincount(at, sums > 0)]).astype(np.int64)
     split = np.split(counts, np.cumsum([len(k) for k in keys])[:-1])
     bucket = table["bucket"][0].as_py()
     return pa.table(
@@ -169,7 +238,6 @@ def score(docs: DataFrame, learns: Column, part_bytes: int = PART_BYTES) -> Data
     ``train_tokens``, ``base_score`` and ``score``.
     """
     marked = docs.select("doc_id", "text", F.coalesce(learns, F.lit(False)).alias("learns"))
-    weights = train(marked.where("learns"))
     parts, buckets = in_parts(marked, part_bytes)
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
@@ -181,22 +249,22 @@ def score(docs: DataFrame, learns: Column, part_bytes: int = PART_BYTES) -> Data
 
     asked = parts.groupBy("part").applyInArrow(ask, "bucket int, part int, keys binary, facts binary")
     counted = stored(asked.groupBy("bucket").applyInArrow(_counted, "part int, bucket int, facts binary"), "counts")
-    totals = np.zeros((2, CLASSES), np.int64)
-    for row in counted.where("part = -1").select("facts").toLocalIterator():  # a kilobyte for each bucket
-        totals += np.frombuffer(row["facts"], np.int64).reshape(2, -1)
+    totals = np.zeros((2, CLASSES * LEAVES), np.int64)
+    # Buckets are ranges of hashes, as leaves are, so that each bucket tells of few leaves.
+    for row in counted.where("part = -1").select("facts").toLocalIterator():
+        leaves, *sums = np.frombuffer(row["facts"], np.int64).reshape(3, -1)
+        totals[:, leaves] += sums
     n_train, n_types = (int(t) for t in totals.sum(axis=1))
+    sizes = totals[0] + 0.5 * (totals[1] + 1)
+    odds = starting_odds(sizes)
+    weights = train(marked.where("learns"), odds)
 
     def rate(table: pa.Table, answer: pa.Table) -> pa.Table:
         tokens = _tokens(table)
         counts = np.concatenate(unpack(answer.sort_by("bucket")["facts"], np.int64))
         seen = counts[np.unique(tokens.hashes, return_inverse=True)[1]]
         own = np.log10(seen + 0.5)
-        within = own - np.log10(totals[0] + 0.5 * (totals[1] + 1))[tokens.classes]
-        contexts = tokens.contexts()
-        for lo in range(0, len(seen), BATCH):
-            some = slice(lo, lo + BATCH)
-            chances = _log_chances(weights, contexts[:, some])
-            within[some] += chances[np.arange(len(chances)), tokens.classes[some]] / np.log(10)
+        within = own - np.log10(sizes)[tokens.leaves()] + log_probabilities(weights, odds, tokens) / np.log(10)
         first = tokens.edges[:-1]
         return pa.table(
             {
