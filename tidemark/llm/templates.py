@@ -1,11 +1,14 @@
 """Main text of web pages, found through the template that the pages of a host share.
 
-Elements whose counts over all pages of a host form the same occurrence
-vector belong to one equivalence class. Classes that appear once on each page
-they are on nest into the host's template; the innermost of them that still
-holds most of the running text is the slot of the article. Occurrence vectors
-are never gathered: a sum of page hashes weighted by the counts stands for
-each, so that hosts of any size are summed up piece by piece.
+Each container with the text that stands directly in it is one token of its
+page. Tokens with the same occurrence vector over the pages of a host form an
+equivalence class, and classes that at least half of the pages hold are the
+host's template. A class is judged by counts that all its members share, so
+every token can be judged alone and vectors are never gathered. All text that
+the template leaves, in whatever slots, is the article, in page order.
+
+Names such as "sidebar" hint at boilerplate. They don't count for elements
+that hold most of the text of the host's pages, such as a layout's wrapper.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import xxhash
@@ -38,10 +42,10 @@ INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 VOID = frozenset("area base col embed hr link meta param source track".split())
-#: Elements that hold other blocks; an article's slot is one of them.
-CONTAINERS = frozenset("html body main article section div td".split())
-#: Elements that never belong to an article, and words that mark others as such in their class, id or role.
-OUTSIDE = frozenset("head nav footer aside form button dialog menu".split())
+#: Elements whose own text is held against that of other pages as a whole.
+CONTAINERS = frozenset("html body main article section div td header footer nav aside form ul ol dl table".split())
+#: Elements that never belong to an article, and words that hint at others as such in their class, id or role.
+OUTSIDE = frozenset("head nav footer aside button dialog menu".split())
 OUTSIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement banner banners sponsor sponsored promo promotion sidebar menu nav navbar navigation"
     " breadcrumb breadcrumbs notice notices cookie cookies consent popup modal newsletter subscribe signup share sharing social"
@@ -54,22 +58,28 @@ CLOSES_PARAGRAPH = frozenset(
 )
 SAME_KIND = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 SCOPES = frozenset("ul ol dl table body html article section div main".split())
+#: Pages that must share a text before it can be part of a template.
+LEAST_PAGES = 3
+#: One in so many of a host's pages must have an element for it to be known as a wrapper.
+RARE = 100
+WRAPPER, FIXED, HINTED = 0, 1, 2
 
 
-def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
-    """Every element's path as it opens, with no text, and every block of text outside boilerplate with its path."""
+def blocks(page: str) -> Iterator[tuple[tuple[str, ...], int, str]]:
+    """Every block of text with its path and the number of the container in which it stands."""
     path: list[str] = []
-    tags: list[tuple[str, bool]] = []  # open elements and whether they are boilerplate
+    tags: list[tuple[str, int]] = []  # open elements and the number of the innermost container
     line: list[str] = []
+    opened = 0
 
     def close(count: int) -> None:
         del tags[count:], path[count:]
 
-    def flush() -> Iterator[tuple[tuple[str, ...], str]]:
+    def flush() -> Iterator[tuple[tuple[str, ...], int, str]]:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
-        if text and not (tags and tags[-1][1]):
-            yield tuple(path), text
+        if text:
+            yield tuple(path), tags[-1][1] if tags else 0, text
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -97,70 +107,90 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         if tag in VOID:
             continue
         names = " ".join("".join(m) for m in NAMES.findall(found[4] or found[7] or ""))
-        inside = bool(tags) and tags[-1][1]
-        headline = tag == "header" and any(t in ("article", "main") for t, _ in tags)
-        marked = tag in OUTSIDE or tag == "header" and not headline
-        marked |= tag not in ("html", "body", "main", "article") and not OUTSIDE_NAMES.isdisjoint(w.lower() for w in WORDS.findall(names))
-        tags.append((tag, inside or marked))
+        opened += 1
+        tags.append((tag, opened if tag in CONTAINERS or not tags else tags[-1][1]))
         path.append(f"{tag}.{names}" if names else tag)
-        if not (inside or marked):
-            yield tuple(path), ""
     line.append(page[at:])
     yield from flush()
 
 
+def _token(*parts: str) -> int:
+    """A signed 64-bit hash."""
+    return xxhash.xxh64_intdigest("\0".join(parts)) - (1 << 63)
+
+
+@lru_cache(maxsize=50_000)
+def hints(path: tuple[str, ...]) -> tuple[bool, tuple[int, ...]]:
+    """Whether an element is outside any article by its tags, and the tokens of those on its path that names hint at."""
+    tags = [step.partition(".")[0] for step in path]
+    never, found = False, []
+    for depth, (tag, step) in enumerate(zip(tags, path)):
+        inner = not {"article", "main"}.isdisjoint(tags[:depth])
+        never |= tag in OUTSIDE or tag == "header" and not inner
+        words = {w.lower() for w in WORDS.findall(step.partition(".")[2])} - ({"header"} if inner else set())
+        if tag == "form" or tag not in ("html", "body", "main", "article") and not OUTSIDE_NAMES.isdisjoint(words):
+            found.append(_token(*(re.sub(r"\d+", "0", s) for s in path[: depth + 1])))  # numbers often differ by page
+    return never, tuple(found)
+
+
+def _read(page: str) -> list[tuple[str, int, bool, tuple[int, ...]]]:
+    """A page's blocks: text, token of the container with all its own text, and the path's hints."""
+    found = list(blocks(page))
+    whole: dict[int, list[str]] = defaultdict(list)
+    for _, number, text in found:
+        whole[number].append(text)
+    tokens = {number: _token(*texts) for number, texts in whole.items()}
+    return [(text, tokens[number], *hints(path)) for path, number, text in found]
+
+
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and element path of a batch: its occurrence vector as a sum, its pages, occurrences and text."""
+    """Per host and token of a batch: the pages that hold it, its text there, and all text of those pages."""
     for batch in batches:
-        sums: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-        for page_id, host, page in zip(*(c.to_pylist() for c in batch.columns)):
-            counts: dict[tuple, list[int]] = defaultdict(lambda: [0, 0])
-            for path, text in blocks(page or ""):
-                if not text and path[-1].split(".")[0] in CONTAINERS:
-                    counts[path][0] += 1
-                for depth in range(1, len(path) + 1) if text else ():
-                    if path[:depth] in counts:
-                        counts[path[:depth]][1] += len(text)
-            seed = xxhash.xxh32_intdigest(str(page_id))
-            for path, (times, size) in counts.items():
-                total = sums[host, path]
-                for k, more in enumerate((seed * times, 1, times, size)):
-                    total[k] += more
-        rows = [(host, list(path), *total) for (host, path), total in sums.items()]
+        sums: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
+        for host, page in zip(*(c.to_pylist() for c in batch.columns)):
+            sizes: dict[tuple[int, int], int] = defaultdict(int)
+            for text, token, never, hinted in _read(page or ""):
+                if never:
+                    continue
+                sizes[HINTED if hinted else FIXED, token] += len(text)
+                for wrapper in hinted:
+                    sizes[WRAPPER, wrapper] += len(text)
+            total = sum(size for (kind, _), size in sizes.items() if kind != WRAPPER)
+            sums[host, WRAPPER, 0][0] += 1  # counts the host's pages
+            for (kind, token), size in sizes.items():
+                for k, more in enumerate((1, size, total)):
+                    sums[host, kind, token][k] += more
+        rows = [(*key, *total) for key, total in sums.items()]
         yield pa.RecordBatch.from_pylist([dict(zip(ELEMENTS.names, row)) for row in rows], schema=ELEMENTS)
 
 
-ELEMENTS = pa.schema(
-    [("host", pa.string()), ("path", pa.list_(pa.string()))] + [(c, pa.int64()) for c in ("vector", "pages", "times", "size")]
-)
+ELEMENTS = pa.schema([("host", pa.string()), ("kind", pa.int32())] + [(c, pa.int64()) for c in ("token", "pages", "size", "total")])
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """``(host, slot)``: the path of the element that holds the articles of each host of ``pages``."""
-    elements = pages.select("page_id", "host", "html").mapInArrow(
-        _elements, "host string, path array<string>, vector long, pages long, times long, size long"
-    )
-    sums = [F.sum(c).alias(c) for c in ("vector", "pages", "times", "size")]
-    whole = elements.groupBy("host", "path").agg(*sums)
-    classes = whole.groupBy("host", "vector", "pages", "times").agg(
-        F.max(F.struct(F.size("path").alias("depth"), "size", "path")).alias("inner"),
-        F.sort_array(F.collect_list(F.struct(F.size("path").alias("depth"), "size", "path"))).alias("members"),
-    )
-    # A valid class is on at least half of the host's pages, once each; its members then nest in one another.
-    hosts = classes.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max(F.element_at("members", 1)["size"]).alias("all_text"))
-    valid = classes.where("times = pages").join(hosts, "host").where("2 * pages >= all_pages")
-    slots = valid.select("host", F.explode("members").alias("slot"), "all_text").where("2 * slot.size >= all_text")
-    return slots.groupBy("host").agg(F.max("slot")["path"].alias("slot"))
+    """``(host, wrappers, fixed)``: tokens of elements that names don't exclude, and of the template's own text."""
+    elements = pages.select("host", "html").mapInArrow(_elements, "host string, kind int, token long, pages long, size long, total long")
+    whole = elements.groupBy("host", "kind", "token").agg(*[F.sum(c).alias(c) for c in ("pages", "size", "total")])
+    counted = whole.where(f"kind = {WRAPPER} and token = 0").select("host", F.col("pages").alias("all_pages"))
+    most = F.col("size") * 2 > F.col("total")
+    wrapper = (F.col("kind") == WRAPPER) & (F.col("token") != 0) & most & (F.col("pages") * RARE >= F.col("all_pages"))
+    # A text that fills most of its pages is an article with copies, unless its names hint otherwise.
+    fixed = (F.col("pages") >= LEAST_PAGES) & (F.col("pages") * 2 >= F.col("all_pages"))
+    fixed &= (F.col("kind") == HINTED) | (F.col("kind") == FIXED) & ~most
+    # Both lists are short: few tokens can be on so large a share of the pages.
+    told = whole.where((F.col("kind") == WRAPPER) | (F.col("pages") >= LEAST_PAGES)).join(counted, "host").where(wrapper | fixed)
+    lists = [F.collect_set(F.when(c, F.col("token"))).alias(n) for c, n in ((wrapper, "wrappers"), (fixed, "fixed"))]
+    return told.groupBy("host").agg(*lists)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, slot in zip(batch["html"].to_pylist(), batch["slot"].to_pylist()):
-            found = [(path, text) for path, text in blocks(page or "") if text]
-            slot = tuple(slot or ())
-            inner = [text for path, text in found if path[: len(slot)] == slot]
-            texts.append("\n".join(inner or [text for _, text in found]))
+        for page, *known in zip(*(batch[c].to_pylist() for c in ("html", "wrappers", "fixed"))):
+            wrappers, fixed = (set(tokens or ()) for tokens in known)
+            found = [(text, token) for text, token, never, hinted in _read(page or "") if not never and wrappers.issuperset(hinted)]
+            own = [text for text, token in found if token not in fixed]
+            texts.append("\n".join(own or [text for text, _ in found]))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -169,13 +199,14 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments,
     scripts and styles are left out, character references are decoded, and
-    white space within a block becomes one space. A page that lacks the
-    template of its host gives all text outside such parts. Null and empty
-    pages give an empty text; rows without a host share one template.
+    white space within a block becomes one space. Text that a container
+    repeats on most pages of a host goes too, unless nothing else is left.
+    Null and empty pages give an empty text; rows without a host share one
+    template.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
-    slots = stored(host_templates(hosted), "templates")
-    return hosted.join(slots, "host", "left").select("page_id", "url", "html", "slot").mapInArrow(
+    known = stored(host_templates(hosted), "templates")
+    return hosted.join(known, "host", "left").select("page_id", "url", "html", "wrappers", "fixed").mapInArrow(
         _extract, pages.select("page_id", "url", F.lit("").alias("text")).schema
     )
