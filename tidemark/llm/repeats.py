@@ -8,7 +8,8 @@ segments share a key are they brought together and indexed: a run-compressed
 Burrows-Wheeler transform keeps the text positions at the ends of its runs,
 the common prefixes with the neighbouring suffixes are computed there alone,
 and streaming through the text fills in all others, since along a run they
-shrink by one with each byte.
+shrink by one with each byte. Keys with too much text for an index are settled
+by hashes of their strings, which are spread over all buckets.
 """
 
 from __future__ import annotations
@@ -21,15 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import byte_values, mix, ranges, run_hashes, slices, utf8
-from tidemark.llm.exchange import ANSWERED, ASKED, PART_BYTES, answers, in_parts, pack, unpack
+from tidemark.llm.exchange import ANSWERED, ASKED, PART_BYTES, answers, in_parts, member, pack, unpack
 
 #: Length of the hashed runs inside a string, as a part of its own. Longer runs bring fewer segments together.
 RUN_SHARE = 0.75
-WHOLE, SENT = 1, 2
+WHOLE, SENT, HASHED = 1, 2, 4
 #: Text that is indexed at once, in bytes. A key with more text is settled by hashes of its strings.
 INDEX_BYTES = 2_000_000
-#: Ranges of hashes that such a key's strings are compared in, one at a time.
-PASSES = 8
 
 
 class _Segments:
@@ -82,16 +81,20 @@ class _Segments:
         return np.concatenate(self.data) if self.data else np.zeros(0, np.uint8)
 
 
-def _settled(keys: list[np.ndarray], contents: list[np.ndarray]):
-    """What each part must know of its segments: that they recur whole, or that their text is needed."""
+def _settled(keys: list[np.ndarray], contents: list[np.ndarray], most: int):
+    """What each part must know of its segments: that they recur whole, or that their text is needed.
+
+    Keys with more than ``most`` different segments need the hashes of their strings instead of text.
+    """
     key, content = np.concatenate(keys), np.concatenate(contents)
     order = np.lexsort((content, key))
     new_key = np.append(True, key[order][1:] != key[order][:-1])
     new = new_key | np.append(True, content[order][1:] != content[order][:-1])
     group, kind = np.cumsum(new_key) - 1, np.cumsum(new) - 1
-    varied = np.bincount(group, new) > 1
+    kinds = np.bincount(group, new)
+    wanted = np.where(kinds > most, HASHED, np.where(kinds > 1, SENT, 0))
     status = np.zeros(len(key), np.int64)
-    status[order] = WHOLE * (np.bincount(kind)[kind] > 1) + SENT * (varied[group] & new)
+    status[order] = WHOLE * (np.bincount(kind)[kind] > 1) + wanted[group] * new
     for own, part in zip(contents, np.split(status, np.cumsum([len(k) for k in keys])[:-1])):
         yield own[part > 0], part[part > 0]
 
@@ -159,24 +162,29 @@ def matching_statistics(text: np.ndarray, most: int) -> np.ndarray:
 
 def _recurring(text: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
     """Which positions of the segments' joined text begin a string that also begins elsewhere in it."""
-    starts = np.cumsum(sizes) - sizes
-    if len(text) <= 2 * INDEX_BYTES:
-        joined = np.insert(text.astype(np.int64), np.cumsum(sizes), -1 - np.arange(len(sizes)))
-        return np.delete(matching_statistics(joined, int(sizes.max())) >= length, np.cumsum(sizes) + np.arange(len(sizes)))
-    at, again = ranges(starts, sizes - length + 1), np.zeros(len(text), bool)
-    for number in range(PASSES):
-        hashes, own = [], []
-        for lo in range(0, len(at), INDEX_BYTES):
-            some = at[lo : lo + INDEX_BYTES]
-            values = byte_values(text[some[0] : some[-1] + length])
-            found = run_hashes(values, some - some[0], some - some[0] + length)
-            kept = found % np.uint64(PASSES) == number
-            hashes.append(found[kept])
-            own.append(some[kept])
-        own = np.concatenate(own)
-        _, kind, count = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-        again[own[count[kind] > 1]] = True
-    return again
+    joined = np.insert(text.astype(np.int64), np.cumsum(sizes), -1 - np.arange(len(sizes)))
+    return np.delete(matching_statistics(joined, int(sizes.max())) >= length, np.cumsum(sizes) + np.arange(len(sizes)))
+
+
+def _string_hashes(segments: _Segments, text: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the strings of some segments begin, and their hashes."""
+    at, found = ranges(segments.starts[chosen], segments.counts[chosen]), []
+    for lo in range(0, len(at), INDEX_BYTES):
+        some = at[lo : lo + INDEX_BYTES]
+        base = some.min()
+        values = byte_values(text[base : some.max() + segments.length])
+        found.append(run_hashes(values, some - base, some - base + segments.length))
+    return at, np.concatenate([np.zeros(0, np.uint64), *found])
+
+
+def _repeated(table: pa.Table) -> pa.Table:
+    """A bucket's answers: the hashes of each part's strings that occur more than once, marked by -1."""
+    keys, counts = unpack(table["keys"], np.uint64), unpack(table["contents"], np.uint8)
+    every, at = np.unique(np.concatenate(keys), return_inverse=True)
+    again = (np.bincount(at, np.concatenate(counts)) > 1)[at]
+    own = [k[a] for k, a in zip(keys, np.split(again, np.cumsum([len(k) for k in keys])[:-1]))]
+    facts = [np.full(len(k), -1, np.int64).tobytes() for k in own]
+    return pa.table({"part": table["part"], "keys": pa.array([k.tobytes() for k in own], pa.binary()), "facts": pa.array(facts, pa.binary())})
 
 
 def _indexed(length: int, table: pa.Table) -> pa.Table:
@@ -228,19 +236,25 @@ def _removed(segments: _Segments, answer: pa.Table) -> Iterator[np.ndarray]:
     lo, hi = np.searchsorted(contents, segments.contents), np.searchsorted(contents, segments.contents, "right")
     whole = np.zeros(len(lo), bool)
     whole[lo < hi] = status[lo[lo < hi]] & WHOLE > 0
+    hashed = np.isin(segments.contents, contents[status & HASHED > 0]) & ~whole
     contents, found = _by_content(answer, 1)
+    repeated, contents, found = contents[found < 0], contents[found >= 0], found[found >= 0]
     lo = np.searchsorted(contents, segments.contents)
     many = np.where(whole, 0, np.searchsorted(contents, segments.contents, "right") - lo)
     found = found[ranges(lo, many)]
     starts = np.append(segments.starts[whole], np.repeat(segments.starts, many) + (found >> 32))
     counts = np.append(segments.counts[whole], found & 0xFFFFFFFF)
+    if hashed.any():
+        at, hashes = _string_hashes(segments, segments.text(), hashed)
+        at = at[member(hashes, repeated)]
+        starts, counts = np.append(starts, at), np.append(counts, np.ones(len(at), np.int64))
     marks = np.zeros(segments.edges[-1] + 1, np.int32)
     np.add.at(marks, starts, 1)
     np.add.at(marks, starts + counts + segments.length - 1, -1)
     return np.cumsum(marks)[:-1] > 0
 
 
-def without_repeats(docs: DataFrame, length: int = 400, part_bytes: int = PART_BYTES) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, part_bytes: int = PART_BYTES, index_bytes: int = INDEX_BYTES) -> DataFrame:
     """``(doc_id, n_bytes, removed, kept)`` of every row: the removed spans and the UTF-8 bytes that stay.
 
     A byte goes if a string of ``length`` bytes covers it that also begins at
@@ -265,6 +279,7 @@ def without_repeats(docs: DataFrame, length: int = 400, part_bytes: int = PART_B
         segments = _Segments(table, length, inner=True)
         contents, status = _by_content(answer, 0)
         first = np.unique(segments.contents, return_index=True)[1]
+        hashed = first[np.isin(segments.contents[first], contents[status & HASHED > 0])]
         repeating = segments.inner[first] & ~np.isin(segments.contents[first], contents)
         first = first[repeating | np.isin(segments.contents[first], contents[status & SENT > 0])]
         first = first[np.argsort(segments.keys[first], kind="stable")]
@@ -273,7 +288,15 @@ def without_repeats(docs: DataFrame, length: int = 400, part_bytes: int = PART_B
         starts = np.split(segments.starts[first], np.cumsum([len(k) for k in unpack(out["keys"], np.uint64)]))
         out = out.append_column("sizes", pa.array([s.astype(np.int64).tobytes() for s in sizes[: len(out)]], pa.binary()))
         texts = [text[ranges(a, s)].tobytes() for a, s in zip(starts[: len(out)], sizes)]
-        return out.rename_columns(["bucket", "part", "keys", "contents", "sizes"]).append_column("text", pa.array(texts, pa.binary()))
+        out = out.rename_columns(["bucket", "part", "keys", "contents", "sizes"]).append_column("text", pa.array(texts, pa.binary()))
+        strings, many = np.unique(_string_hashes(segments, text, hashed)[1], return_counts=True)
+        asked = pack(key[0].as_py(), buckets, strings, np.minimum(many, 2).astype(np.uint8))
+        nothing = pa.array([b""] * len(asked), pa.binary())
+        spread = pa.array(asked["bucket"].to_numpy() + buckets, pa.int32())  # buckets of their own
+        return pa.concat_tables([out, pa.table([spread, asked["part"], asked["keys"], asked["facts"], nothing, nothing], out.column_names)])
+
+    def settle(key: tuple, table: pa.Table) -> pa.Table:
+        return _indexed(length, table) if key[0].as_py() < buckets else _repeated(table)
 
     def remove(table: pa.Table, answer: pa.Table) -> pa.Table:
         segments = _Segments(table, length)
@@ -287,11 +310,12 @@ def without_repeats(docs: DataFrame, length: int = 400, part_bytes: int = PART_B
         columns = [table["doc_id"], np.diff(segments.edges), pa.array(spans, span), pa.array(kept, pa.binary())]
         return pa.table(dict(zip(["doc_id", "n_bytes", "removed", "kept"], columns)))
 
-    told = answers(groups.applyInArrow(ask, ASKED), lambda keys, facts: list(_settled(keys, facts)), np.uint64)
+    most = index_bytes // (2 * length - int(length * RUN_SHARE))  # no segment is longer than that
+    told = answers(groups.applyInArrow(ask, ASKED), lambda keys, facts: list(_settled(keys, facts, most)), np.uint64)
     sent = groups.cogroup(told.groupBy("part")).applyInArrow(
         send, "bucket int, part int, keys binary, contents binary, sizes binary, text binary"
     )
-    found = sent.groupBy("bucket").applyInArrow(lambda table: _indexed(length, table), ANSWERED)
+    found = sent.groupBy("bucket").applyInArrow(settle, ANSWERED)
     both = told.withColumn("kind", F.lit(0)).unionByName(found.withColumn("kind", F.lit(1)))
     return groups.cogroup(both.groupBy("part")).applyInArrow(
         remove, "doc_id long, n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
