@@ -7,7 +7,9 @@ both merged partially on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.traffic import known_visitor, unique_hits, visit_sessions
@@ -60,3 +62,43 @@ def approx_top_pages(hits: DataFrame, k: int = 10) -> DataFrame:
     )
     order = Window.partitionBy("year", "month").orderBy(F.desc("est_hits"), "pagename")
     return counts.withColumn("r", F.row_number().over(order)).where(F.col("r") <= k).drop("r")
+
+
+#: Base-2 logarithm of the registers in a daily visitor summary; 2^14 registers have a standard error of 0.8 %.
+SUMMARY_PRECISION = 14
+
+
+def daily_visitor_summaries(hits: DataFrame) -> DataFrame:
+    """``(visitors, utc_date)``: one mergeable summary of each day's visitors, at most 16 KB however many there are."""
+    visitor = F.xxhash64("visid_high", "visid_low")
+    summary = F.hll_sketch_agg(F.when(known_visitor(), visitor), F.lit(SUMMARY_PRECISION))
+    return hits.groupBy("utc_date").agg(summary.alias("visitors")).select("visitors", "utc_date")
+
+
+def merged_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per day from several of the same day."""
+    return summaries.groupBy("utc_date").agg(F.hll_union_agg("visitors").alias("visitors")).select("visitors", "utc_date")
+
+
+def visitors_between(summaries: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Estimated distinct visitors from ``first_day`` to ``last_day``, both included: one row, ``est_visitors``."""
+    union = F.hll_sketch_estimate(F.hll_union_agg("visitors"))
+    days = summaries.where(F.col("utc_date").between(first_day, last_day))
+    return days.agg(F.coalesce(union, F.lit(0)).cast("double").alias("est_visitors"))
+
+
+def visitor_reach(summaries: DataFrame, window_days: Sequence[int] = (7, 28)) -> DataFrame:
+    """For every stored day, the estimated distinct visitors of the last ``window_days`` days.
+
+    Each day's summary joins the windows of the days that follow it; only
+    summaries move, never hits.
+    """
+    windows = F.explode(F.array(*[F.lit(n) for n in window_days])).alias("window_days")
+    spread = summaries.select("visitors", "utc_date", windows).select(
+        "visitors", "window_days", F.explode(F.sequence(F.lit(0), F.col("window_days") - 1)).alias("later"), "utc_date"
+    )
+    ending = spread.select("visitors", "window_days", F.date_add("utc_date", F.col("later")).alias("utc_date"))
+    reach = ending.join(F.broadcast(summaries.select("utc_date").distinct()), "utc_date", "left_semi")
+    return reach.groupBy("utc_date", "window_days").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("visitors")).cast("double").alias("est_visitors")
+    )

@@ -7,7 +7,7 @@ rows before data moves between executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import SALE_TYPES, basket_size, month_index, utc_date
@@ -267,3 +267,49 @@ def shopper_dimension_history(shoppers: DataFrame) -> DataFrame:
         F.max("snapshot_date").alias("last_seen"),
         F.count_distinct("snapshot_date").alias("snapshots"),
     )
+
+
+def normalized_email(email: Column) -> Column:
+    """An email without outer spaces and in lower case; NULL if nothing is left of it."""
+    return F.nullif(F.lower(F.trim(email)), F.lit(""))
+
+
+def customer_master(shoppers: DataFrame, transactions: DataFrame) -> DataFrame:
+    """One record per person, joining the emails that differ only in case or outer spaces.
+
+    Each attribute is decided by itself: the rows of the person's latest
+    snapshot vote, under whatever spelling they came, and the smallest value
+    present wins. Rows without an email are left out. A person's rows are
+    combined where they are read, so a bulk buyer reaches no task whole, and
+    all three parts are joined in the partitioning of their own aggregates.
+    """
+    people = shoppers.withColumn("person", normalized_email(F.col("email"))).where(F.col("person").isNotNull())
+    activity = transactions.withColumn("person", normalized_email(F.col("email"))).where(F.col("person").isNotNull())
+    spellings = (
+        people.select("person", "email").unionByName(activity.select("person", "email"))
+        .distinct()
+        .groupBy("person")
+        .agg(F.count(F.lit(1)).alias("spellings"))
+    )
+    attributes = ("full_name", "country", "segment", "signup_date")
+    per_snapshot = people.groupBy("person", "snapshot_date").agg(*[F.min(a).alias(a) for a in attributes])
+    latest = per_snapshot.groupBy("person").agg(F.max_by(F.struct(*attributes), "snapshot_date").alias("latest"))
+    orders = (
+        activity.where(F.col("transaction_type") == "purchase")
+        .groupBy("person", "order_id")
+        .agg(F.min("utc_date").alias("first_day"), F.max("utc_date").alias("last_day"))
+        .groupBy("person")
+        .agg(
+            F.count("order_id").alias("purchase_orders"),
+            F.min("first_day").alias("first_purchase_date"),
+            F.max("last_day").alias("last_purchase_date"),
+        )
+    )
+    return spellings.join(latest, "person", "left").join(orders, "person", "left").select(
+        F.col("person").alias("email"),
+        "spellings",
+        *[F.col(f"latest.{a}").alias(a) for a in attributes],
+        F.coalesce("purchase_orders", F.lit(0)).cast("bigint").alias("purchase_orders"),
+        "first_purchase_date",
+        "last_purchase_date",
+    )

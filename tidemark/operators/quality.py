@@ -21,6 +21,8 @@ from tidemark.functions.columns import basket_size, is_nan_safe, parse_iso_times
 HIT_KEY = ("hitid_high", "hitid_low")
 CATEGORICAL_HIT_COLUMNS = ("campaign", "currency", "os", "pagename")
 HIT_TIME_COLUMNS = ("cust_hit_time_gmt", "first_hit_time_gmt", "hit_time_gmt", "visit_start_time_gmt")
+#: Column that tells the members of each dimension snapshot apart.
+SNAPSHOT_KEYS = {"shoppers": "email", "product_catalog": "product_id"}
 TRANSACTION_TYPES = ("purchase", "return", "exchange")
 
 
@@ -221,3 +223,27 @@ def basket_consistency_check(transactions: DataFrame) -> DataFrame:
         F.col("total_item_quantity").alias("reported_quantity"),
         units.cast("int").alias("basket_units"),
     )
+
+
+def snapshot_findings(snapshots: DataFrame, table_name: str, key: str) -> DataFrame:
+    """Findings for every snapshot of a dimension: NULLs per column, repeated rows, and keys with different rows.
+
+    ``(table_name, snapshot_date, check, subject, value)``. Whole rows are
+    counted first; all three checks then read those counts.
+    """
+    columns = snapshots.columns
+    rows = snapshots.groupBy(*columns).agg(F.count(F.lit(1)).alias("__copies"))
+
+    def found(df: DataFrame, check: str, subject: Column, value: Column) -> DataFrame:
+        return df.select(F.lit(table_name).alias("table_name"), "snapshot_date", F.lit(check).alias("check"),
+                         subject.alias("subject"), value.cast("bigint").alias("value"))
+
+    nulls = [F.sum(F.when(F.col(c).isNull(), F.col("__copies")).otherwise(0)).alias(f"__{c}") for c in columns]
+    per_column = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"__{c}").alias("nulls")) for c in columns])
+    whole = rows.groupBy("snapshot_date").agg(F.sum(F.col("__copies") - 1).alias("__repeats"), *nulls)
+    conflicts = rows.groupBy("snapshot_date", key).agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1")
+    return _union([
+        found(whole.select("snapshot_date", F.inline(per_column)), "null_count", F.col("column"), F.col("nulls")),
+        found(whole, "repeated_rows", F.lit("*"), F.col("__repeats")),
+        found(conflicts, "key_conflict", F.col(key), F.col("__rows")),
+    ])

@@ -9,7 +9,7 @@ crawler visit with millions of hits never has to fit in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ascii_lower, epoch_day, year_month_text
@@ -220,3 +220,74 @@ def product_view_to_purchase(hits: DataFrame, transactions: DataFrame) -> DataFr
         F.coalesce("views", F.lit(0)).alias("views"),
         F.coalesce("units_bought", F.lit(0)).alias("units_bought"),
     ).withColumn("conversion", F.try_divide(F.col("units_bought").cast("double"), F.col("views")))
+
+
+#: Length of the stretches that a visit is cut into, in seconds.
+STRETCH_SECONDS = 3_600
+
+
+def page_steps(hits: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
+    """Every step of a visit from one hit's page to the next hit's: ``(visit, from_page, to_page)``.
+
+    A crawler's visit can hold a large share of all hits, so visits are cut
+    into stretches of time. Steps inside a stretch are found within it; the
+    step into the next stretch is found among the stretches' last and first
+    hits, of which a visit has only two per stretch. Copies of a hit fall
+    into the same stretch and are dropped there, without a shuffle of their own.
+    """
+    page = ascii_lower(F.trim(F.col("pagename")))
+    order = ("hit_time_gmt", *HIT_ID)
+    stretch = ("visit", "stretch")
+    unique = (
+        hits.where(known_visitor())
+        .select(
+            F.struct(*VISIT).alias("visit"),
+            F.floor(F.col("hit_time_gmt") / stretch_seconds).alias("stretch"),
+            *order,
+            page.alias("page"),
+        )
+        .repartition(*stretch)
+        .dropDuplicates([*stretch, *HIT_ID])
+    )
+    next_hit = Window.partitionBy(*stretch).orderBy(*order)
+    inside = unique.select("visit", "page", F.lead(F.struct("page")).over(next_hit).alias("next"))
+    ends = unique.groupBy(*stretch).agg(
+        F.min(F.struct(*order, "page")).alias("first"), F.max(F.struct(*order, "page")).alias("last")
+    )
+    next_stretch = Window.partitionBy("visit").orderBy("stretch")
+    across = ends.select(
+        "visit", F.col("last.page").alias("page"), F.lead(F.struct("first.page")).over(next_stretch).alias("next")
+    )
+    steps = inside.unionByName(across).where(F.col("next").isNotNull())
+    return steps.select("visit", F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
+
+
+def page_transitions(hits: DataFrame) -> DataFrame:
+    """How often each page follows each other page within a visit, in how many visits, and its share of the steps.
+
+    Steps are summed per visit and page pair before they meet across visits.
+    """
+    per_visit = page_steps(hits).groupBy("visit", "from_page", "to_page").agg(F.count(F.lit(1)).alias("steps"))
+    pairs = per_visit.groupBy("from_page", "to_page").agg(
+        F.sum("steps").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("visits")
+    )
+    leaving = F.sum("transitions").over(Window.partitionBy("from_page"))
+    return pairs.withColumn("share", F.col("transitions") / leaving)
+
+
+def visit_outcomes(hits: DataFrame) -> DataFrame:
+    """Per visit: its first campaign (NULL without one) and whether it reached the order confirmation."""
+    page = ascii_lower(F.trim(F.col("pagename")))
+    first = F.min(F.when(F.col("campaign").isNotNull(), _hit_order(F.col("campaign"))))
+    ordered = F.coalesce(F.max(page == F.lit(FUNNEL_STEPS[-1])), F.lit(False))
+    visits = hits.where(known_visitor()).groupBy(*VISIT).agg(first.alias("first"), ordered.alias("ordered"))
+    return visits.select(*VISIT, F.col("first.campaign").alias("campaign"), "ordered")
+
+
+def campaign_conversion(hits: DataFrame) -> DataFrame:
+    """Monthly visits per campaign and the share of them that reach the order confirmation."""
+    start = epoch_day(F.col("visit_start_time_gmt"))
+    monthly = visit_outcomes(hits).groupBy(F.year(start).alias("year"), F.month(start).alias("month"), "campaign").agg(
+        F.count(F.lit(1)).alias("visits"), F.count_if("ordered").alias("order_visits")
+    )
+    return monthly.withColumn("conversion", F.col("order_visits") / F.col("visits"))

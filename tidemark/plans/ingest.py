@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.batches import yearly_batch_list, yearly_load_batches as batch_manifest
+from tidemark.operators import quality
 from tidemark.operators.merge import high_water_mark as latest_day
-from tidemark.session import run_folder
-from tidemark.sources.layers import Lake, read_table, write_days
+from tidemark.sources.layers import Lake, job_lake, read_table, write_days
 from tidemark.sources.tables import PRODUCT_CATALOG, SHOPPERS, TRANSACTIONS, read_source
 
 DEFAULT_AS_OF = "2023-07-15"
@@ -77,9 +77,11 @@ def land_increment(
     return lo, hi
 
 
-def stage_increment_load(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def stage_increment_load(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Land the transaction export's new days in stage and return the landed rows."""
-    lake = Lake(run_folder(spark, "stage-increment"))
+    lake = job_lake(spark, "stage-increment", root)
     bronze = read_source(spark, source_dir, "shop_transactions")
     export = read_source(spark, source_dir, "transaction_increment")
     lo, hi = land_increment(lake, "transactions", bronze, export, as_of)
@@ -95,18 +97,23 @@ def land_dimensions(
     """Land snapshots taken in the two days before ``as_of``; return rows landed per table and day.
 
     Each dimension is partitioned by ``snapshot_date`` and only landed days
-    are replaced, so older snapshots already stored survive.
+    are replaced, so older snapshots already stored survive. What the quality
+    checks find in the snapshots is stored before any of them is landed; it
+    never holds them back.
     """
     spark = next(iter(dimensions.values())).sparkSession
     day = _date(as_of)
     lo, hi = day - dt.timedelta(days=2), day - dt.timedelta(days=1)
+    window = F.col("snapshot_date").between(_day(lo), _day(hi))
+    for name, df in dimensions.items():
+        found = quality.snapshot_findings(df.where(window), name, quality.SNAPSHOT_KEYS[name])
+        found.write.mode("overwrite").parquet(lake.findings(f"{name}/quality"))
     counts = []
     for name, df in dimensions.items():
-        landed = df.where(F.col("snapshot_date").between(_day(lo), _day(hi)))
-        write_days(landed, lake.bronze(name), day_col="snapshot_date")
+        write_days(df.where(window), lake.bronze(name), day_col="snapshot_date", sort_cols=(quality.SNAPSHOT_KEYS[name],))
         stored = read_table(spark, lake.bronze(name), DIMENSIONS[name])
         counts.append(
-            stored.where(F.col("snapshot_date").between(_day(lo), _day(hi)))
+            stored.where(window)
             .groupBy("snapshot_date")
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(name).alias("table_name"), "snapshot_date", "rows")
@@ -117,9 +124,11 @@ def land_dimensions(
     return out
 
 
-def dimension_snapshot_load(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def dimension_snapshot_load(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Land the latest user and product snapshots and count the rows landed."""
-    lake = Lake(run_folder(spark, "dimension-load"))
+    lake = job_lake(spark, "dimension-load", root)
     dims = {name: read_source(spark, source_dir, name) for name in DIMENSIONS}
     return land_dimensions(lake, dims, as_of)
 
@@ -167,10 +176,10 @@ def _schema(spark: SparkSession, ddl: str):
 
 
 def yearly_batch_backfill(
-    spark: SparkSession, source_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END
+    spark: SparkSession, source_dir: str, start: str = BACKFILL_START, end: str = BACKFILL_END, root: str | None = None
 ) -> DataFrame:
     """Backfill bronze transactions by calendar year, resumable at the next unfinished batch."""
-    lake = Lake(run_folder(spark, "backfill"))
+    lake = job_lake(spark, "backfill", root)
     return backfill(lake, "transactions", read_source(spark, source_dir, "shop_transactions"), start, end)
 
 

@@ -73,6 +73,13 @@ def basket_consistency_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.basket_consistency_check(read_source(spark, source_dir, "shop_transactions"))
 
 
+def dimension_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, repeated rows and conflicting keys in every snapshot of the shoppers and the product catalog."""
+    return _union(
+        [quality.snapshot_findings(read_source(spark, source_dir, t), t, k) for t, k in quality.SNAPSHOT_KEYS.items()]
+    )
+
+
 # Reference SQL (DuckDB, over views named after the source tables).
 _DUCK_TYPE = """CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
     WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double'
@@ -190,3 +197,22 @@ WHERE total_item_quantity IS NULL OR total_item_quantity <> coalesce(len(items),
 """
 
 assert set(SCHEMAS) == set(SOURCE_TABLES)
+
+
+def _snapshot_findings_sql(table: str, key: str) -> str:
+    nulls = " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, snapshot_date, 'null_count' AS \"check\", '{c}' AS subject, "
+        f"count(*) - count({c}) AS value FROM {table} GROUP BY snapshot_date"
+        for c in SCHEMAS[table].fieldNames()
+    )
+    return f"""
+{nulls}
+UNION ALL
+SELECT '{table}', snapshot_date, 'repeated_rows', '*', count(*) - count(DISTINCT t) FROM {table} t GROUP BY snapshot_date
+UNION ALL
+SELECT '{table}', snapshot_date, 'key_conflict', {key}, count(DISTINCT t) AS n FROM {table} t
+GROUP BY snapshot_date, {key} HAVING n > 1
+"""
+
+
+DIMENSION_QUALITY_REPORT_SQL = " UNION ALL ".join(_snapshot_findings_sql(t, k) for t, k in quality.SNAPSHOT_KEYS.items())

@@ -52,6 +52,16 @@ def visitor_first_touch_campaign(spark: SparkSession, source_dir: str) -> DataFr
     return traffic.visitor_first_touch_campaign(_hits(spark, source_dir))
 
 
+def page_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each page is followed by each other page within a visit."""
+    return traffic.page_transitions(_hits(spark, source_dir))
+
+
+def campaign_conversion_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly visits per campaign and the share that ends in an order."""
+    return traffic.campaign_conversion(_hits(spark, source_dir))
+
+
 def product_view_to_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly product page views against purchased units."""
     return traffic.product_view_to_purchase(
@@ -186,3 +196,30 @@ SELECT product_id, year, month, coalesce(views, 0) AS views, coalesce(units_boug
        coalesce(units_bought, 0) / nullif(coalesce(views, 0), 0) AS conversion
 FROM v FULL JOIN b USING (product_id, year, month)
 """
+
+PAGE_TRANSITIONS_SQL = f"""
+WITH {_HITS},
+p AS (SELECT visid_high, visid_low, visit_start_time_gmt, hit_time_gmt, hitid_high, hitid_low,
+             translate(trim(pagename, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS page
+      FROM hits WHERE visid_high IS NOT NULL AND visid_low IS NOT NULL),
+n AS (SELECT *, lead(page) OVER w AS to_page, lead(hitid_high) OVER w IS NOT NULL AS has_next FROM p
+      WINDOW w AS (PARTITION BY visid_high, visid_low, visit_start_time_gmt ORDER BY hit_time_gmt, hitid_high, hitid_low)),
+g AS (SELECT page AS from_page, to_page, count(*) AS transitions,
+             count(DISTINCT (visid_high, visid_low, visit_start_time_gmt)) AS visits
+      FROM n WHERE has_next GROUP BY ALL)
+SELECT *, transitions / sum(transitions) OVER (PARTITION BY from_page) AS share FROM g
+"""
+
+CAMPAIGN_CONVERSION_REPORT_SQL = f"""
+WITH {_HITS},
+v AS (SELECT visid_high, visid_low, visit_start_time_gmt,
+             first(campaign ORDER BY hit_time_gmt, hitid_high, hitid_low) FILTER (campaign IS NOT NULL) AS campaign,
+             coalesce(bool_or(translate(trim(pagename, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+                              = 'order confirmation'), false) AS ordered
+      FROM hits WHERE visid_high IS NOT NULL AND visid_low IS NOT NULL GROUP BY ALL)
+SELECT CAST(year({_DAY.format(x="visit_start_time_gmt")}) AS INTEGER) AS year,
+       CAST(month({_DAY.format(x="visit_start_time_gmt")}) AS INTEGER) AS month,
+       campaign, count(*) AS visits, count(*) FILTER (ordered) AS order_visits,
+       count(*) FILTER (ordered) / count(*) AS conversion
+FROM v GROUP BY ALL
+"""

@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.session import run_folder
+
 LAYERS = ("stage", "bronze", "silver", "gold", "findings")
 
 
@@ -45,6 +47,11 @@ class Lake:
         return self.path("findings", table)
 
 
+def job_lake(spark: SparkSession, label: str, root: str | None = None) -> Lake:
+    """The lake at ``root``, which outlives the job, or else a new one in the session's shared work folder."""
+    return Lake(root or run_folder(spark, label))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
