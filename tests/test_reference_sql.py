@@ -1,9 +1,9 @@
-"""Every read-only job equals its reference SQL on the small and the odd table sets."""
+"""Every job without day-partitioned output equals its reference SQL on the small and the odd table sets."""
 
 import pytest
 
 from oracle import assert_same_rows, data_dir
-from tidemark.plans import customers, ingest, quality, sales, traffic
+from tidemark.plans import customers, gold, ingest, quality, sales, silver, traffic
 
 JOBS = {
     sales: [
@@ -14,17 +14,20 @@ JOBS = {
     quality: [
         "null_profile", "duplicate_row_count", "duplicate_keys", "clickstream_quality_report",
         "transaction_quality_report", "schema_drift", "traffic_reconciliation", "basket_consistency_check",
+        "dimension_quality_report",
     ],
     traffic: [
         "daily_traffic_summary", "visit_sessions", "campaign_daily_traffic", "traffic_breakdown_rollup",
         "page_funnel", "heavy_visitors", "clock_skew_report", "visitor_first_touch_campaign",
-        "product_view_to_purchase",
+        "product_view_to_purchase", "page_transitions", "campaign_conversion_report",
     ],
     customers: [
         "customer_cohort_retention", "restatement_audit", "shopper_coverage_check", "product_return_rates",
         "customer_return_profile", "orphan_returns", "segment_monthly_revenue", "basket_pair_counts",
         "email_identity_conflicts", "late_row_report", "product_price_history", "shopper_dimension_history",
     ],
+    gold: ["gold_report_refresh", "gold_report_history"],
+    silver: ["customer_master_refresh"],
     ingest: ["high_water_mark", "yearly_load_batches", "stage_increment_load", "dimension_snapshot_load"],
 }
 CASES = [(m, n) for m, names in JOBS.items() for n in names]

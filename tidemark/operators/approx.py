@@ -1,8 +1,8 @@
 """Approximate traffic measures for dashboards.
 
-These trade exactness for a single cheap pass: HyperLogLog++ sketches for
-distinct visitors and t-digest-style quantile sketches for visit lengths,
-both merged partially on the map side.
+Distinct visitors and visit lengths are read from sketches, which are merged
+partially on the map side. Daily visitor sketches can be stored and united
+over any range of days.
 """
 
 from __future__ import annotations
@@ -50,9 +50,9 @@ def approx_visit_length_quantiles(hits: DataFrame, accuracy: int = QUANTILE_ACCU
 def approx_top_pages(hits: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most viewed page names of each month.
 
-    Counts are exact: page-name counts per month are combined on the map side
-    in the same single pass a sketch would need, and an exact count meets
-    every error bound an estimate must.
+    Counts are exact, which meets every error bound an estimate must. Resent
+    hits are removed first, in a shuffle by hit id; the counts per month and
+    page are then combined on the map side.
     """
     counts = (
         unique_hits(hits)

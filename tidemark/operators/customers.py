@@ -177,23 +177,16 @@ def segment_monthly_revenue(transactions: DataFrame, shoppers: DataFrame) -> Dat
 def basket_pair_counts(transactions: DataFrame) -> DataFrame:
     """Purchase baskets holding each unordered pair of different products.
 
-    Each basket's distinct products are sorted and paired inside the row;
-    the pair counts are then combined on the map side before the shuffle.
+    Each basket's distinct products are sorted, and every product is paired
+    with those after it, one row at a time, so that no basket's pairs stand in
+    memory together. The counts are combined on the map side before the shuffle.
     """
     products = F.array_sort(F.array_distinct(F.filter("items", lambda x: x.isNotNull())))
     baskets = transactions.where(F.col("transaction_type") == "purchase").select(products.alias("p"))
-    pairs = F.flatten(
-        F.transform(
-            "p",
-            lambda a, i: F.transform(
-                F.slice("p", i + 2, F.greatest(F.size("p") - i - 1, F.lit(0))),
-                lambda b: F.struct(a.alias("product_a"), b.alias("product_b")),
-            ),
-        )
-    )
+    firsts = baskets.where(F.size("p") > 1).select("p", F.posexplode("p").alias("i", "product_a"))
+    later = F.slice("p", F.col("i") + 2, F.size("p"))
     return (
-        baskets.where(F.size("p") > 1)
-        .select(F.inline(pairs))
+        firsts.select("product_a", F.explode(later).alias("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("baskets"))
     )

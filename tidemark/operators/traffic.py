@@ -21,6 +21,9 @@ VISIT = ["visid_high", "visid_low", "visit_start_time_gmt"]
 # Steps of the product-to-order funnel, in order.
 FUNNEL_STEPS = ("product detail", "cart", "checkout", "order confirmation")
 
+#: Length of the stretches that a visit is cut into, in seconds.
+STRETCH_SECONDS = 3_600
+
 
 def unique_hits(hits: DataFrame) -> DataFrame:
     """One row per hit id."""
@@ -101,50 +104,38 @@ def traffic_breakdown_rollup(hits: DataFrame) -> DataFrame:
     return rolled.select(level.cast("int").alias("level"), "year_month", "currency", "os", "hits")
 
 
-def page_funnel(hits: DataFrame) -> DataFrame:
+def page_funnel(hits: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
     """Daily visits reaching each funnel step in order, by the visit's start date.
 
     A visit reaches step k when it has hits on steps 1..k with non-decreasing
-    hit times. The earliest qualifying time of each step is found with one
-    aggregate per step over that step's hits only, joined to the previous
-    step's per-visit time, so no visit's hits are ever gathered together.
+    hit times. Visits are cut into stretches of time. A stretch is summed up
+    by where it takes a visitor from each step, found from its distinct
+    seconds and steps; a visit then follows these summaries in order. However
+    many hits a visit has, no task holds more than a stretch's seconds or one
+    summary per stretch.
     """
     page = ascii_lower(F.trim(F.col("pagename")))
-    step_hits = hits.where(known_visitor()).select(
-        *VISIT,
-        "hit_time_gmt",
-        F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STEPS]), page).cast("int").alias("step"),
-    ).where(F.col("step") > 0)
+    step = F.array_position(F.array(*[F.lit(s) for s in FUNNEL_STEPS]), page).cast("int")
+    stretch = F.floor(F.col("hit_time_gmt") / stretch_seconds).alias("stretch")
+    seen = hits.where(known_visitor()).select(*VISIT, stretch, F.struct("hit_time_gmt", step.alias("step")).alias("seen"))
+    stretches = seen.where("seen.step > 0").groupBy(*VISIT, "stretch").agg(F.array_sort(F.collect_set("seen")).alias("seen"))
 
-    reached = (
-        step_hits.where(F.col("step") == 1)
-        .groupBy(*VISIT)
-        .agg(F.min("hit_time_gmt").alias("t"))
-    )
-    levels = [reached.select(*VISIT, F.lit(1).alias("step"))]
-    for step in range(2, len(FUNNEL_STEPS) + 1):
-        candidates = step_hits.where(F.col("step") == step).select(*VISIT, F.col("hit_time_gmt").alias("h"))
-        reached = (
-            candidates.join(reached, VISIT)
-            .where(F.col("h") >= F.col("t"))
-            .groupBy(*VISIT)
-            .agg(F.min("h").alias("t"))
-        )
-        levels.append(reached.select(*VISIT, F.lit(step).alias("step")))
+    def reached_from(start: int) -> Column:
+        return F.aggregate("seen", F.lit(start), lambda at, s: F.when(s["step"] == at + 1, at + 1).otherwise(at))
 
-    reach = levels[0]
-    for more in levels[1:]:
-        reach = reach.unionByName(more)
-    counts = reach.groupBy(epoch_day(F.col("visit_start_time_gmt")).alias("start_date"), "step").agg(
-        F.count(F.lit(1)).alias("visits")
-    )
-    steps = F.array(
-        *[F.struct(F.lit(i + 1).alias("step"), F.lit(s).alias("step_name")) for i, s in enumerate(FUNNEL_STEPS)]
+    leads_to = F.array(*[reached_from(start) for start in range(len(FUNNEL_STEPS) + 1)])
+    visits = stretches.select(*VISIT, F.struct("stretch", leads_to.alias("leads_to")).alias("summary")).groupBy(*VISIT).agg(
+        F.array_sort(F.collect_list("summary")).alias("summaries")
     )
-    grid = counts.where(F.col("step") == 1).select("start_date", F.inline(steps))
-    return grid.join(counts, ["start_date", "step"], "left").select(
-        "start_date", "step", "step_name", F.coalesce("visits", F.lit(0)).alias("visits")
+    reached = F.aggregate("summaries", F.lit(0), lambda at, s: F.get(s["leads_to"], at))
+    counts = visits.groupBy(epoch_day(F.col("visit_start_time_gmt")).alias("start_date")).agg(
+        *[F.count_if(reached >= i + 1).alias(f"reached_{i + 1}") for i in range(len(FUNNEL_STEPS))]
     )
+    steps = [
+        F.struct(F.lit(i + 1).alias("step"), F.lit(name).alias("step_name"), F.col(f"reached_{i + 1}").alias("visits"))
+        for i, name in enumerate(FUNNEL_STEPS)
+    ]
+    return counts.where("reached_1 > 0").select("start_date", F.inline(F.array(*steps)))
 
 
 def heavy_visitors(hits: DataFrame, threshold: int = 200) -> DataFrame:
@@ -222,10 +213,6 @@ def product_view_to_purchase(hits: DataFrame, transactions: DataFrame) -> DataFr
     ).withColumn("conversion", F.try_divide(F.col("units_bought").cast("double"), F.col("views")))
 
 
-#: Length of the stretches that a visit is cut into, in seconds.
-STRETCH_SECONDS = 3_600
-
-
 def page_steps(hits: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
     """Every step of a visit from one hit's page to the next hit's: ``(visit, from_page, to_page)``.
 

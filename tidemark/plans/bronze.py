@@ -10,6 +10,8 @@ by the next one, and running again with the same inputs leaves bronze as it is.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from pyspark.sql import types as T
 from tidemark.operators import merge, quality, reconcile
 from tidemark.plans import promotions
 from tidemark.plans.ingest import DEFAULT_AS_OF, DIMENSIONS, land_dimensions
-from tidemark.session import materialize, run_folder
-from tidemark.sources.layers import Lake, clear_days, read_table, write_days
+from tidemark.session import materialize
+from tidemark.sources.layers import Lake, clear_days, job_lake, path_exists, read_table, write_days
 from tidemark.sources.tables import BRONZE_HITS, HIT_FEED, TRANSACTIONS, read_export, read_source
 
 HITS = "hit_feed"
@@ -98,40 +100,57 @@ def promote_transactions(lake: Lake, export: DataFrame, as_of: str | dt.date = D
     return promotions.replace_days(lake, TRANSACTIONS_TABLE, content, as_of, first_day, ("order_id",))
 
 
-def seed_bronze_transactions(lake: Lake, transactions: DataFrame) -> None:
+def seed_bronze_transactions(lake: Lake, rows: DataFrame) -> None:
     """First full load of bronze transactions: the export's rows exactly, repeats included."""
-    write_days(merge.align_to(transactions, TRANSACTIONS), lake.bronze(TRANSACTIONS_TABLE), sort_cols=("order_id",))
+    write_days(merge.align_to(rows, TRANSACTIONS), lake.bronze(TRANSACTIONS_TABLE), sort_cols=("order_id",))
 
 
-def seed_bronze_hits(lake: Lake, hits: DataFrame) -> None:
+def seed_bronze_hits(lake: Lake, rows: DataFrame) -> None:
     """First full load of bronze hits: a promotion into an empty bronze (one row per hit id)."""
-    content = merge.first_copy_per_hit(merge.align_hits(hits))
+    content = merge.first_copy_per_hit(merge.align_hits(rows))
     write_days(content, lake.bronze(HITS), sort_cols=tuple(merge.HIT_ID))
 
 
-def seed_bronze_dimension(lake: Lake, name: str, snapshots: DataFrame) -> None:
+def seed_bronze_dimension(lake: Lake, rows: DataFrame, name: str) -> None:
     """First full load of a dimension: every snapshot, partitioned by ``snapshot_date``."""
-    write_days(snapshots, lake.bronze(name), day_col="snapshot_date")
+    write_days(rows, lake.bronze(name), day_col="snapshot_date", sort_cols=(quality.SNAPSHOT_KEYS[name],))
+
+
+#: First loads of the fact tables; dimensions share one.
+SEEDS = {HITS: seed_bronze_hits, TRANSACTIONS_TABLE: seed_bronze_transactions}
+
+
+def _seed_once(spark: SparkSession, lake: Lake, table: str, seed: Callable[[], None]) -> None:
+    """Run a first load unless an earlier run finished it; a load stopped half-way is done again."""
+    finished = lake.bronze(f"_first_loads/{table}")
+    if not path_exists(spark, finished):
+        seed()
+        spark.createDataFrame([(table,)], "table_name string").coalesce(1).write.parquet(finished)
 
 
 def seeded_lake(
-    spark: SparkSession, label: str, source_dir: str, tables: tuple[str, ...] = (HITS, TRANSACTIONS_TABLE, *DIMENSIONS)
+    spark: SparkSession,
+    label: str,
+    source_dir: str,
+    tables: tuple[str, ...] = (HITS, TRANSACTIONS_TABLE, *DIMENSIONS),
+    root: str | None = None,
 ) -> Lake:
-    """A new lake whose bronze holds a first full load of the given exported tables."""
-    lake = Lake(run_folder(spark, label))
-    if HITS in tables:
-        seed_bronze_hits(lake, read_source(spark, source_dir, HITS))
-    if TRANSACTIONS_TABLE in tables:
-        seed_bronze_transactions(lake, read_source(spark, source_dir, TRANSACTIONS_TABLE))
-    for name in DIMENSIONS:
-        if name in tables:
-            seed_bronze_dimension(lake, name, read_source(spark, source_dir, name))
+    """The lake at ``root``, or a new one, whose bronze holds at least a first full load of the given exported tables.
+
+    Tables of a lasting lake are loaded by the first run only; later runs go on from what it holds.
+    """
+    lake = job_lake(spark, label, root)
+    for table in tables:
+        seed = SEEDS.get(table, partial(seed_bronze_dimension, name=table))
+        _seed_once(spark, lake, table, lambda: seed(lake, rows=read_source(spark, source_dir, table)))
     return lake
 
 
-def clickstream_bronze_promotion(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def clickstream_bronze_promotion(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Check the clickstream export and promote it into bronze; return bronze afterwards."""
-    lake = seeded_lake(spark, "clickstream-promotion", source_dir, (HITS,))
+    lake = seeded_lake(spark, "clickstream-promotion", source_dir, (HITS,), root)
     promote_hits(
         lake,
         read_export(spark, source_dir, "hit_feed_increment"),
@@ -141,9 +160,11 @@ def clickstream_bronze_promotion(spark: SparkSession, source_dir: str, as_of: st
     return bronze_hits(spark, lake)
 
 
-def transactions_bronze_promotion(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def transactions_bronze_promotion(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Check the transaction export and promote its new days into bronze; return bronze afterwards."""
-    lake = seeded_lake(spark, "transactions-promotion", source_dir, (TRANSACTIONS_TABLE,))
+    lake = seeded_lake(spark, "transactions-promotion", source_dir, (TRANSACTIONS_TABLE,), root)
     promote_transactions(lake, read_export(spark, source_dir, "transaction_increment"), as_of)
     return bronze_transactions(spark, lake)
 
@@ -179,29 +200,35 @@ def exports(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return facts | {n: read_source(spark, source_dir, n) for n in ("traffic_controls", *DIMENSIONS)}
 
 
-def bronze_refresh(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def bronze_refresh(
+    spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF, root: str | None = None
+) -> DataFrame:
     """Refresh all four bronze tables and report the rows held per table and written day."""
-    lake = seeded_lake(spark, "bronze-refresh", source_dir)
+    lake = seeded_lake(spark, "bronze-refresh", source_dir, root=root)
     return refresh_bronze(lake, exports(spark, source_dir), as_of)
 
 
 def merge_hits(lake: Lake, export: DataFrame) -> list[dt.date]:
-    """Merge every export hit, whatever its day, into bronze; a stored hit wins over an exported one."""
+    """Merge every export hit, whatever its day, into bronze; a stored hit wins over an exported one.
+
+    Columns new in the export are added to bronze. Days without new hits stay untouched.
+    """
     spark = export.sparkSession
+    promotions.finish_interrupted(spark, lake, HITS, tuple(merge.HIT_ID))
     bronze = bronze_hits(spark, lake)
-    new = materialize(merge.hits_not_in(merge.first_copy_per_hit(merge.align_to(export, bronze.schema)), bronze))
-    days = [r["utc_date"] for r in new.select("utc_date").distinct().collect()]
-    if days:
-        touched = bronze.where(F.col("utc_date").isin(*[d.isoformat() for d in days]))
-        content = materialize(touched.unionByName(new))
-        write_days(content, lake.bronze(HITS), sort_cols=tuple(merge.HIT_ID))
-    return days
+    schema = merge.with_added_columns(bronze.schema, export.schema)
+    new = materialize(merge.hits_not_in(merge.first_copy_per_hit(merge.align_to(export, schema)), bronze))
+    days = [r["utc_date"].isoformat() for r in new.select("utc_date").distinct().collect()]
+    if not days:
+        return []
+    touched = merge.align_to(bronze.where(F.col("utc_date").isin(*days)), schema)
+    return promotions.replace_days(lake, HITS, touched.unionByName(new), None, min(days), tuple(merge.HIT_ID))
 
 
-def clickstream_increment_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def clickstream_increment_merge(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge the drifted clickstream export into stored hits for all days."""
-    lake = seeded_lake(spark, "clickstream-merge", source_dir, (HITS,))
-    merge_hits(lake, read_source(spark, source_dir, "hit_feed_increment"))
+    lake = seeded_lake(spark, "clickstream-merge", source_dir, (HITS,), root)
+    merge_hits(lake, read_export(spark, source_dir, "hit_feed_increment"))
     return bronze_hits(spark, lake)
 
 
@@ -213,8 +240,10 @@ def upsert_transactions(lake: Lake, export: DataFrame) -> list[dt.date]:
     even if nothing else is left there.
     """
     spark = export.sparkSession
+    promotions.finish_interrupted(spark, lake, TRANSACTIONS_TABLE, ("order_id",))
     stored = bronze_transactions(spark, lake)
-    export = merge.align_to(export, stored.schema)
+    schema = merge.with_added_columns(stored.schema, export.schema)
+    stored, export = merge.align_to(stored, schema), merge.align_to(export, schema)
     keys = export.select(*merge.TRANSACTION_KEY).distinct()
     replaced = stored.join(keys, [stored.order_id == keys.order_id,
                                   stored.transaction_type.eqNullSafe(keys.transaction_type)], "left_semi")
@@ -222,10 +251,10 @@ def upsert_transactions(lake: Lake, export: DataFrame) -> list[dt.date]:
     days = [r["utc_date"].isoformat() for r in touched_days.collect()]
     if not days:
         return []
-    content = materialize(merge.upsert_winners(stored.where(F.col("utc_date").isin(*days)), export))
-    write_days(content, lake.bronze(TRANSACTIONS_TABLE), sort_cols=("order_id",))
-    left = {r["utc_date"].isoformat() for r in content.select("utc_date").distinct().collect()}
-    clear_days(content, lake.bronze(TRANSACTIONS_TABLE), [d for d in days if d not in left])
+    content = merge.upsert_winners(stored.where(F.col("utc_date").isin(*days)), export)
+    written = promotions.replace_days(lake, TRANSACTIONS_TABLE, content, None, min(days), ("order_id",))
+    left = {day.isoformat() for day in written}
+    clear_days(stored, lake.bronze(TRANSACTIONS_TABLE), [d for d in days if d not in left])
     return [dt.date.fromisoformat(d) for d in days]
 
 
@@ -236,11 +265,12 @@ def seed_transaction_store(lake: Lake, transactions: DataFrame) -> None:
                lake.bronze(TRANSACTIONS_TABLE), sort_cols=("order_id",))
 
 
-def transactions_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def transactions_upsert(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Merge the later transaction export into the stored transactions, one row per key."""
-    lake = Lake(run_folder(spark, "transactions-upsert"))
-    seed_transaction_store(lake, read_source(spark, source_dir, TRANSACTIONS_TABLE))
-    upsert_transactions(lake, read_source(spark, source_dir, "transaction_increment"))
+    lake = job_lake(spark, "transactions-upsert", root)
+    stored = read_source(spark, source_dir, TRANSACTIONS_TABLE)
+    _seed_once(spark, lake, TRANSACTIONS_TABLE, lambda: seed_transaction_store(lake, stored))
+    upsert_transactions(lake, read_export(spark, source_dir, "transaction_increment"))
     return bronze_transactions(spark, lake)
 
 
@@ -263,9 +293,9 @@ def quarantine_transactions(lake: Lake, transactions: DataFrame) -> DataFrame:
     return valid.unionByName(bad)
 
 
-def transaction_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def transaction_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Validate every transaction row and set bad rows aside with their first failing check."""
-    lake = Lake(run_folder(spark, "quarantine"))
+    lake = job_lake(spark, "quarantine", root)
     return quarantine_transactions(lake, read_source(spark, source_dir, TRANSACTIONS_TABLE))
 
 

@@ -44,9 +44,10 @@ def end_to_end_refresh(
     name: str = DEFAULT_PRODUCT,
     lo: str = sales.DEFAULT_LO,
     hi: str = sales.DEFAULT_HI,
+    root: str | None = None,
 ) -> DataFrame:
     """Take the exports through every layer to the stored report of one product."""
-    lake = bronze.seeded_lake(spark, "end-to-end", source_dir)
+    lake = bronze.seeded_lake(spark, "end-to-end", source_dir, root=root)
     return refresh_all(lake, bronze.exports(spark, source_dir), read_source(spark, source_dir, "product_names"),
                        as_of, name, lo, hi)
 

@@ -54,17 +54,23 @@ def is_promoted(spark: SparkSession, lake: Lake, table: str) -> bool:
     return bool(_entries(spark, lake, table))
 
 
+def finish_interrupted(spark: SparkSession, lake: Lake, table: str, sort_cols: tuple[str, ...]) -> list[Row]:
+    """Write the contents of an interrupted replacement again; return the log as it was."""
+    entries = _entries(spark, lake, table)
+    if entries and not entries[-1]["finished"]:
+        last = entries[-1]
+        write_days(spark.read.parquet(last["content"]), lake.bronze(table), sort_cols=sort_cols)
+        _note(spark, lake, table, last["step"] + 1, last["as_of"], last["first_day"], last["content"], True)
+    return entries
+
+
 def begin(spark: SparkSession, lake: Lake, table: str, schema: T.StructType, as_of: dt.date, sort_cols: tuple[str, ...]) -> str:
     """Finish an interrupted promotion, then return the first day to promote for ``as_of``.
 
     That is the latest day in bronze, or, when ``as_of`` was promoted before,
     the day that run started from, so that a rerun covers the same days.
     """
-    entries = _entries(spark, lake, table)
-    if entries and not entries[-1]["finished"]:
-        last = entries[-1]
-        write_days(spark.read.parquet(last["content"]), lake.bronze(table), sort_cols=sort_cols)
-        _note(spark, lake, table, last["step"] + 1, last["as_of"], last["first_day"], last["content"], True)
+    entries = finish_interrupted(spark, lake, table, sort_cols)
     earlier = [e["first_day"] for e in entries if e["as_of"] == as_of.isoformat()]
     if earlier:
         return earlier[0]
@@ -73,15 +79,18 @@ def begin(spark: SparkSession, lake: Lake, table: str, schema: T.StructType, as_
 
 
 def replace_days(
-    lake: Lake, table: str, content: DataFrame, as_of: dt.date, first_day: str, sort_cols: tuple[str, ...]
+    lake: Lake, table: str, content: DataFrame, as_of: dt.date | None, first_day: str, sort_cols: tuple[str, ...]
 ) -> list[dt.date]:
-    """Replace the days that ``content`` holds in bronze; return them."""
+    """Replace the days that ``content`` holds in bronze; return them.
+
+    Merges that aren't bound to a run date pass None as ``as_of``.
+    """
     spark = content.sparkSession
     path = lake.bronze(f"{LOG}/{table}/content-{uuid.uuid4().hex[:12]}")
     content.write.parquet(path)
     content = spark.read.schema(content.schema).parquet(path)
-    step = len(_entries(spark, lake, table))
-    _note(spark, lake, table, step, as_of.isoformat(), first_day, path, False)
+    step, run = len(_entries(spark, lake, table)), as_of.isoformat() if as_of else None
+    _note(spark, lake, table, step, run, first_day, path, False)
     write_days(content, lake.bronze(table), sort_cols=sort_cols)
-    _note(spark, lake, table, step + 1, as_of.isoformat(), first_day, path, True)
+    _note(spark, lake, table, step + 1, run, first_day, path, True)
     return [r["utc_date"] for r in content.select("utc_date").distinct().collect()]

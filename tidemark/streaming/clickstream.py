@@ -46,9 +46,9 @@ def dedup_hits_into_bronze(streams: list[DataFrame], bronze_path: str, checkpoin
     run_to_end(source.writeStream.foreachBatch(append_new).option("checkpointLocation", checkpoint))
 
 
-def streaming_clickstream_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_clickstream_dedup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream both clickstream exports into bronze without resent copies; return bronze."""
-    run = run_folder(spark, "stream-dedup")
+    run = root or run_folder(spark, "stream-dedup")
     bronze_path = f"{run}/bronze/hit_feed"
     streams = [table_stream(spark, source_dir, "hit_feed"), table_stream(spark, source_dir, "hit_feed_increment")]
     dedup_hits_into_bronze(streams, bronze_path, f"{run}/checkpoints/dedup")
@@ -92,9 +92,9 @@ def latest_counts(spark: SparkSession, sink_path: str, bucket_name: str, kinds:
     )
 
 
-def streaming_daily_visitors(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_daily_visitors(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Continuously updated exact unique visitors and hits per day, read back at the end of the stream."""
-    run = run_folder(spark, "stream-daily")
+    run = root or run_folder(spark, "stream-daily")
     sink = f"{run}/gold/daily_visitors_updates"
     distinct_counts(
         table_stream(spark, source_dir, "hit_feed"),
@@ -111,9 +111,9 @@ def hour_start(epoch_seconds: Column) -> Column:
     return F.timestamp_seconds(F.floor(epoch_seconds / F.lit(3600)) * F.lit(3600))
 
 
-def streaming_hourly_hits(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_hourly_hits(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Hits and visitors per event-time hour, late hits included."""
-    run = run_folder(spark, "stream-hourly")
+    run = root or run_folder(spark, "stream-hourly")
     sink = f"{run}/gold/hourly_hits_updates"
     distinct_counts(
         table_stream(spark, source_dir, "hit_feed"),

@@ -12,11 +12,12 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of one table from ``folder``.
 
-    Files are matched by ``pattern``, by default the exported file name
-    ``<table>.parquet``, and rows are read with the table's declared schema,
-    never inferred.
+    Files are matched by ``pattern``, by default ``<table>.parquet`` and later
+    files such as ``<table>-2023-07-15.parquet`` or ``<table>.2.parquet``, and
+    rows are read with the table's declared schema, never inferred.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
+    names = pattern or f"{table}{{,-*,.*}}.parquet"
+    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", names)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

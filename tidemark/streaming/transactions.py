@@ -31,9 +31,9 @@ def stream_silver(streams: list[DataFrame], silver_path: str, checkpoint: str) -
     )
 
 
-def streaming_silver_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+def streaming_silver_transactions(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Stream both transaction exports into silver and return silver read back."""
-    run = run_folder(spark, "stream-silver")
+    run = root or run_folder(spark, "stream-silver")
     path = f"{run}/silver/transactions"
     stream_silver(
         [table_stream(spark, source_dir, "shop_transactions"), table_stream(spark, source_dir, "transaction_increment")],
