@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_model, mixing, packing, repeats, simhash, spots, substrings, templates, top_k, toxicity
+from tidemark.llm import language_model, lines, mixing, packing, repeats, simhash, spots, substrings, templates, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +99,15 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the lines of 20 characters or more that stand in three documents or more."""
+    found = lines.keep_bitmaps(_table(spark, folder, "documents"), min_chars=20, min_docs=3)
+    stay = F.aggregate("kept", F.lit(0), lambda total, run: total + run["lines"])
+    return found.select(
+        "doc_id",
+        F.col("n_lines").cast("long").alias("n_lines"),
+        (F.col("n_lines") - stay).cast("long").alias("n_dropped"),
+        F.sha2(lines.kept_text(F.col("text"), F.col("kept")), 256).alias("kept_sha256"),
+    )
