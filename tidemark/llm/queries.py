@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import language_model, lines, mixing, packing, repeats, simhash, spots, substrings, templates, top_k, toxicity
+from tidemark.llm import alignment, language_model, lines, mixing, packing, repeats, simhash, spots, substrings, templates, top_k, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -111,3 +111,12 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_lines") - stay).cast("long").alias("n_dropped"),
         F.sha2(lines.kept_text(F.col("text"), F.col("kept")), 256).alias("kept_sha256"),
     )
+
+
+def aligned_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in every document, and how common its links are in the whole corpus."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.aligned_tokens(_table(spark, folder, "documents"), *files)
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = alignment.with_corpus_counts(found.withColumn("groups_sha256", digest).drop("groups"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
