@@ -16,26 +16,27 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from tidemark.llm.arrays import mix, ranges, run_hashes, slices, utf8
 from tidemark.llm.stored import stored
 
 #: Text that is encoded and counted together, in bytes.
 BLOCK_BYTES = 4_000_000
-#: Windows that are remembered before memory starts afresh.
-REMEMBERED_WINDOWS = 500_000
 #: Bits of a pair's number that hold the id of the second tokenizer.
 ID_BITS = 24
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
+#: How byte-level tokenizers cut a text before they merge bytes.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class Vocabulary:
@@ -71,44 +72,60 @@ def piece_vocabulary(model: SentencePieceProcessor) -> Vocabulary:
     ])
 
 
-def align(a: list[int], a_ends: list[int], b: list[int], b_ends: list[int]) -> tuple[list[tuple[list[int], list[int]]], list[int]]:
-    """The groups between shared ends, and a number for each pair of tokens whose bytes overlap.
+def merge_ranks(path: str) -> tiktoken.Encoding:
+    """The tokenizer in a byte-level file as ranks, which encode the same ids faster."""
+    vocabulary = byte_level_vocabulary(path)
+    ends = vocabulary.starts + vocabulary.lengths
+    tokens = [vocabulary.data[lo:hi].tobytes() for lo, hi in zip(vocabulary.starts.tolist(), ends.tolist())]
+    with open(path, encoding="utf-8") as file:
+        special = {t["id"] for t in json.load(file)["added_tokens"]}
+    ranks = {token: i for i, token in enumerate(tokens) if i not in special}
+    return tiktoken.Encoding("byte_level", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
+
+
+def align(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The links of two token sequences that spell the same bytes: a number for each pair whose bytes overlap.
 
-    Both sides spell the same bytes; the ends count from any common start.
+    Also returned: the byte at which each link's overlap ends, and the ends that both sequences share.
     """
-    groups, links, i, j, since_i, since_j = [], [], 0, 0, 0, 0
-    while i < len(a):
-        links.append((a[i] << ID_BITS) + b[j])
-        end_a, end_b = a_ends[i], b_ends[j]
-        i, j = i + (end_a <= end_b), j + (end_b <= end_a)
-        if end_a == end_b:
-            groups.append((a[since_i:i], b[since_j:j]))
-            since_i, since_j = i, j
-    return groups, links
+    ends = np.union1d(a_ends, b_ends)  # between two of these lies a single token of each side
+    of_a, of_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
+    shared = ends[(a_ends[of_a] == ends) & (b_ends[of_b] == ends)] if len(ends) else ends
+    return (a[of_a].astype(np.int64) << ID_BITS) + b[of_b], ends, shared
 
 
-def _written(groups: list[tuple[list[int], list[int]]]) -> bytes:
-    return b"".join(b"%s|%s;" % (b",".join(b"%d" % x for x in a), b",".join(b"%d" % x for x in b)) for a, b in groups)
+class Decimals:
+    """Ids in decimal digits, each followed by one more character."""
+
+    def __init__(self, most: int):
+        self.lengths = np.array([len(str(i)) + 1 for i in range(most)], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(b"%d," % i for i in range(most)), np.uint8)
+
+    def write(self, ids: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids written one after another with the characters ``after``, and the length of each."""
+        lengths = self.lengths[ids]
+        text = self.data[ranges(self.starts[ids], lengths)]
+        text[np.cumsum(lengths) - 1] = after
+        return text, lengths
 
 
 class Aligner:
-    """Encodes columns of texts with two tokenizers and aligns the tokens, remembering the windows it has met."""
+    """Encodes columns of texts with two tokenizers and aligns their tokens."""
 
     def __init__(self, byte_level: str, pieces: str):
-        self.first = Tokenizer.from_file(byte_level)
-        self.first.encode_special_tokens = True  # their strings inside texts are plain text
+        self.first = merge_ranks(byte_level)
         self.second = SentencePieceProcessor(model_file=pieces)
         self.vocabularies = byte_level_vocabulary(byte_level), piece_vocabulary(self.second)
-        self.windows: dict[tuple[bytes, bytes], tuple[bytes, int, list[int]]] = {}
+        self.decimals = Decimals(max(len(v.lengths) for v in self.vocabularies))
 
     def _encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each tokenizer the ids of all texts and where each text's begin, closed by the end."""
-        found = [e.ids for e in self.first.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
-        both = []
-        for ids in (found, self.second.encode(texts, num_threads=1)):
-            edges = np.append(0, np.cumsum([len(i) for i in ids], dtype=np.int64)).astype(np.int64)
-            both.append((np.fromiter((i for one in ids for i in one), np.int32, edges[-1]), edges))
-        return both
+        first = [self.first.encode_to_numpy(" " + text, disallowed_special=()) for text in texts]
+        second = self.second.encode(texts, num_threads=1)
+        edges = [np.append(0, np.cumsum([len(ids) for ids in found], dtype=np.int64)).astype(np.int64) for found in (first, second)]
+        flat = np.concatenate(first).astype(np.int32) if first else np.zeros(0, np.int32)
+        return [(flat, edges[0]), (np.fromiter(chain.from_iterable(second), np.int32, edges[1][-1]), edges[1])]
 
     def _spells(self, ids: np.ndarray, edges: np.ndarray, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Which texts, of at least one byte, their tokens spell exactly."""
@@ -122,77 +139,84 @@ class Aligner:
         right[right] = np.add.reduceat(wrong, np.cumsum(sizes) - sizes) == 0
         return right
 
-    def _window(self, a: np.ndarray, b: np.ndarray) -> tuple[bytes, int, list[int]]:
-        key = a.tobytes(), b.tobytes()
-        if key not in self.windows:
-            if len(self.windows) >= REMEMBERED_WINDOWS:
-                self.windows.clear()
-            ends = [np.cumsum(v.lengths[ids]).tolist() for v, ids in zip(self.vocabularies, (a, b))]
-            groups, links = align(a.tolist(), ends[0], b.tolist(), ends[1])
-            self.windows[key] = _written(groups), len(groups), links
-        return self.windows[key]
-
-    def __call__(self, column: pa.Array) -> dict[str, pa.Array]:
-        """Columns of ``aligned_tokens`` for each text: sizes, groups, and its linked pairs with how often it has each."""
+    def _windows(self, sides: list[np.ndarray], ends: list[np.ndarray]) -> list[np.ndarray]:
+        """Where each window between anchors begins on both sides, closed by the end.
+
+        Anchors are ends that both sides share, if the next token of both is space-marked or there is none.
+        """
+        _, *shared = np.intersect1d(*ends, assume_unique=True, return_indices=True)
+        opens = [np.append(v.spaced[ids], True)[at + 1] for v, ids, at in zip(self.vocabularies, sides, shared)]
+        return [np.append(0, at[opens[0] & opens[1]] + 1) for at in shared]
+
+    def _align_windows(self, sides: list[np.ndarray], first: list[np.ndarray], sizes: list[np.ndarray]) -> dict[str, np.ndarray]:
+        """Links, written groups and number of groups of the given windows, one window after another."""
+        ids = [side[ranges(at, n)] for side, at, n in zip(sides, first, sizes)]
+        ends = [np.cumsum(v.lengths[i]) for v, i in zip(self.vocabularies, ids)]
+        close = ends[0][np.cumsum(sizes[0]) - 1]  # the byte at which each window ends
+        links, link_ends, shared = align(ids[0], ends[0], ids[1], ends[1])
+        group = [np.searchsorted(shared, e) for e in ends]
+        # A group's tokens of the first side come before those of the second.
+        order = np.argsort(np.append(2 * group[0], 2 * group[1] + 1), kind="stable")
+        after = [np.where(np.append(np.diff(g), 1)[: len(g)] > 0, mark, ord(",")) for g, mark in zip(group, b"|;")]
+        text, lengths = self.decimals.write(np.concatenate(ids)[order], np.concatenate(after)[order])
+        window = np.searchsorted(close, np.concatenate(ends)[order])
+        count = len(close)
+        return {
+            "links": links,
+            "n_links": np.bincount(np.searchsorted(close, link_ends), minlength=count),
+            "text": text,
+            "n_text": np.bincount(window, lengths, count).astype(np.int64),
+            "n_groups": np.bincount(np.searchsorted(close, shared), minlength=count),
+        }
+
+    def __call__(self, column: pa.Array) -> list[pa.Array]:
+        """For each text the columns of ``aligned_tokens`` from ``n_a`` on."""
         raw, offsets = utf8(column)
         filled = np.flatnonzero(np.diff(offsets))
-        texts = column.take(pa.array(filled)).to_pylist()
         data = np.insert(raw, offsets[:-1][filled], 0x20)
         edges = np.append(0, np.cumsum(np.diff(offsets)[filled] + 1))
-        encoded = self._encode(texts)
+        encoded = self._encode(column.take(pa.array(filled)).to_pylist())
         right = np.ones(len(filled), bool)
         for (ids, at), vocabulary in zip(encoded, self.vocabularies):
             right &= self._spells(ids, at, vocabulary, data, edges)
-        sides, sizes = [], []
-        for ids, at in encoded:
-            sizes.append(np.diff(at)[right])
-            sides.append(ids[ranges(at[:-1][right], sizes[-1])])
-        rows = filled[right]
-        text_of = np.repeat(np.arange(len(rows)), sizes[0])
-
-        # Anchors: ends that both sides share, where the next token of both is space-marked or there is none.
-        ends = [np.cumsum(v.lengths[ids]) for v, ids in zip(self.vocabularies, sides)]
-        _, shared_a, shared_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)
-        opens = [np.append(v.spaced[ids], True) for v, ids in zip(self.vocabularies, sides)]
-        anchor = opens[0][shared_a + 1] & opens[1][shared_b + 1]
-        bounds = [np.append(0, shared[anchor] + 1) for shared in (shared_a, shared_b)]
+        rows = np.zeros(len(column), bool)
+        rows[filled[right]] = True
+        tokens = [np.diff(at)[right] for _, at in encoded]
+        if not rows.any():
+            nothing = [pa.array(np.zeros(len(column), np.int64))] * 3
+            return [*nothing, pa.array([""] * len(column)), *[pa.array([[]] * len(column), pa.list_(pa.int64()))] * 2]
+        sides = [ids[ranges(at[:-1][right], n)] for (ids, at), n in zip(encoded, tokens)]
+        bounds = self._windows(sides, [np.cumsum(v.lengths[ids]) for v, ids in zip(self.vocabularies, sides)])
+        text_of = np.repeat(np.arange(len(tokens[0])), tokens[0])[bounds[0][:-1]]
+
+        # Windows with the same ids on both sides are aligned once.
         hashes = [run_hashes(mix(ids.astype(np.uint64) + np.uint64(1)), at[:-1], at[1:]) for ids, at in zip(sides, bounds)]
         _, one, window = np.unique(mix(hashes[0]) + hashes[1], return_index=True, return_inverse=True)
-        spans = [(at[:-1][one].tolist(), at[1:][one].tolist()) for at in bounds]
-        known = [self._window(sides[0][a:b], sides[1][c:d]) for a, b, c, d in zip(*spans[0], *spans[1])]
-
-        of = text_of[bounds[0][:-1]]  # the text of each window
-        written, groups, links = (list(part) for part in zip(*known)) if known else ([], [], [])
-        texts_of_groups = self._gather(written, window, of, len(rows))
-        pair_counts = np.array([len(x) for x in links], np.int64)
-        pairs = np.fromiter((x for one in links for x in one), np.int64, pair_counts.sum())
-        every = pairs[ranges((np.cumsum(pair_counts) - pair_counts)[window], pair_counts[window])]
-        owner = np.repeat(of, pair_counts[window])
-        order = np.lexsort((every, owner))
-        every, owner = every[order], owner[order]
-        new = np.flatnonzero(np.append(True, (np.diff(every) != 0) | (np.diff(owner) != 0))[: len(every)])
-        times = np.diff(np.append(new, len(every)))
-
-        def per_row(values: np.ndarray) -> np.ndarray:
+        known = self._align_windows(sides, [at[one] for at in bounds], [np.diff(at)[one] for at in bounds])
+
+        def of_windows(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+            return values[ranges((np.cumsum(sizes) - sizes)[window], sizes[window])]
+
+        def per_text(sizes: np.ndarray, of: np.ndarray = text_of) -> np.ndarray:
             whole = np.zeros(len(column), np.int64)
-            whole[rows] = values
+            whole[rows] = np.bincount(of, sizes, len(tokens[0]))
             return whole
 
-        own = np.append(0, np.cumsum(per_row(np.bincount(owner[new], minlength=len(rows)))))
-        lists = [pa.ListArray.from_arrays(pa.array(own, pa.int32()), pa.array(v)) for v in (every[new], times)]
-        spelled = np.full(len(column), "", object)
-        spelled[rows] = texts_of_groups
-        counted = np.bincount(of, np.array(groups, np.int64)[window] if len(window) else None, len(rows)).astype(np.int64)
-        numbers = [pa.array(per_row(v)) for v in (sizes[0], sizes[1], counted)]
-        return dict(zip(["n_a", "n_b", "n_groups", "groups", "pairs", "times"], [*numbers, pa.array(spelled, pa.string()), *lists]))
-
-    def _gather(self, written: list[bytes], window: np.ndarray, of: np.ndarray, texts: int) -> list[str]:
-        """The written groups of each text's windows, one after another, without the last separator."""
-        sizes = np.array([len(w) for w in written], np.int64)
-        data = np.frombuffer(b"".join(written), np.uint8)
-        whole = data[ranges((np.cumsum(sizes) - sizes)[window], sizes[window])].tobytes().decode("ascii")
-        ends = np.cumsum(np.bincount(of, sizes[window], texts).astype(np.int64)) if texts else np.zeros(0, np.int64)
-        return [whole[lo : hi - 1] for lo, hi in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        distinct, links = np.unique(known["links"], return_inverse=True)
+        owner = np.repeat(text_of, known["n_links"][window])
+        held = np.sort((owner << 32) + of_windows(links, known["n_links"]))
+        new = np.flatnonzero(np.diff(held, prepend=-1))
+        lists = pa.array(np.append(0, np.cumsum(per_text(None, held[new] >> 32))), pa.int32())
+        counts = [pa.array(per_text(n, np.arange(len(n)))) for n in tokens]
+        written = of_windows(known["text"], known["n_text"]).tobytes().decode("ascii")
+        ends = np.append(0, np.cumsum(per_text(known["n_text"][window]))).tolist()
+        return [
+            *counts,
+            pa.array(per_text(known["n_groups"][window])),
+            pa.array([written[lo : max(hi - 1, lo)] for lo, hi in zip(ends, ends[1:])], pa.string()),
+            pa.ListArray.from_arrays(lists, pa.array(distinct[held[new] & 0xFFFFFFFF])),
+            pa.ListArray.from_arrays(lists, pa.array(np.diff(new, append=len(held)))),
+        ]
 
 
 NUMBERS = ("n_a", "n_b", "n_groups")
@@ -218,7 +242,7 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
         aligner, block = Aligner(byte_level, pieces), TaskContext.get().partitionId() << 32
         for part in (part for batch in batches for part in slices(batch, "text", BLOCK_BYTES)):
             found = aligner(part["text"])
-            columns = [pa.array([block] * len(part), pa.int64()), part["doc_id"], *found.values()]
+            columns = [pa.array([block] * len(part), pa.int64()), part["doc_id"], *found]
             yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
             block += 1
 
