@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from tidemark.llm.arrays import mix, ranges, run_hashes, slices, utf8
+from tidemark.llm.arrays import mix, ranges, run_hashes, slices, utf8, word_hashes
 from tidemark.llm.stored import stored
 
 #: Text that is encoded and counted together, in bytes.
@@ -39,6 +39,9 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
+WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)])
+
+
 class Vocabulary:
     """The bytes of every token, in one array, and which tokens begin with a space."""
 
@@ -94,6 +97,20 @@ def align(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray)
     return (a[of_a].astype(np.int64) << ID_BITS) + b[of_b], ends, shared
 
 
+def word_starts(data: np.ndarray) -> np.ndarray:
+    """Single spaces between two characters that aren't white space.
+
+    Spaces after characters that share their first bytes with white space
+    outside ASCII are left out, whatever those characters are.
+    """
+    at = np.flatnonzero(data == 0x20)
+    at = at[(at > 2) & (at + 1 < len(data))]
+    at = at[~WHITE[data[at - 1]] & ~WHITE[data[at + 1]]]
+    third, second, last = (data[at - n] for n in (3, 2, 1))
+    rare = (second == 0xC2) | ((third == 0xE1) & (second == 0x9A)) | ((third == 0xE2) & (second <= 0x81)) | ((third == 0xE3) & (second == 0x80))
+    return at[(last < 0x80) | ~rare]
+
+
 class Decimals:
     """Ids in decimal digits, each followed by one more character."""
 
@@ -117,15 +134,30 @@ class Aligner:
         self.first = merge_ranks(byte_level)
         self.second = SentencePieceProcessor(model_file=pieces)
         self.vocabularies = byte_level_vocabulary(byte_level), piece_vocabulary(self.second)
+        pieces_of = map(self.second.id_to_piece, range(self.second.get_piece_size()))
+        self.whole_words = not any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in pieces_of)
         self.decimals = Decimals(max(len(v.lengths) for v in self.vocabularies))
 
-    def _encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each tokenizer the ids of all texts and where each text's begin, closed by the end."""
-        first = [self.first.encode_to_numpy(" " + text, disallowed_special=()) for text in texts]
-        second = self.second.encode(texts, num_threads=1)
-        edges = [np.append(0, np.cumsum([len(ids) for ids in found], dtype=np.int64)).astype(np.int64) for found in (first, second)]
-        flat = np.concatenate(first).astype(np.int32) if first else np.zeros(0, np.int32)
-        return [(flat, edges[0]), (np.fromiter(chain.from_iterable(second), np.int32, edges[1][-1]), edges[1])]
+    def _encode(self, data: np.ndarray, edges: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer the ids of all texts and where each text's begin, closed by the end.
+
+        ``data`` holds the texts with a space before each. No token of either
+        reaches over the start of a word after a single space, so texts are
+        cut there, and each distinct part is encoded once. (Texts with space
+        marks of their own are the exception; they can't be spelled back.)
+        """
+        starts = np.union1d(edges[:-1], word_starts(data)) if self.whole_words else edges[:-1]
+        ends = np.append(starts[1:], len(data))[: len(starts)]
+        _, one, part = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        parts = [data[lo:hi].tobytes().decode() for lo, hi in zip(starts[one].tolist(), ends[one].tolist())]
+        first_parts = np.searchsorted(starts, edges)
+        found = []
+        for ids in ([self.first.encode_ordinary(p) for p in parts], self.second.encode([p[1:] for p in parts], num_threads=1)):
+            lengths = np.array([len(i) for i in ids], np.int64)
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, lengths.sum())
+            every = flat[ranges((np.cumsum(lengths) - lengths)[part], lengths[part])]
+            found.append((every, np.append(0, np.cumsum(lengths[part]))[first_parts]))
+        return found
 
     def _spells(self, ids: np.ndarray, edges: np.ndarray, vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Which texts, of at least one byte, their tokens spell exactly."""
@@ -175,7 +207,7 @@ class Aligner:
         filled = np.flatnonzero(np.diff(offsets))
         data = np.insert(raw, offsets[:-1][filled], 0x20)
         edges = np.append(0, np.cumsum(np.diff(offsets)[filled] + 1))
-        encoded = self._encode(column.take(pa.array(filled)).to_pylist())
+        encoded = self._encode(data, edges)
         right = np.ones(len(filled), bool)
         for (ids, at), vocabulary in zip(encoded, self.vocabularies):
             right &= self._spells(ids, at, vocabulary, data, edges)
