@@ -30,8 +30,9 @@ from sentencepiece import SentencePieceProcessor
 from tidemark.llm.arrays import mix, ranges, run_hashes, slices, utf8, word_hashes
 from tidemark.llm.stored import stored
 
-#: Text that is encoded and counted together, in bytes.
-BLOCK_BYTES = 4_000_000
+#: Text that is encoded at once, in bytes, and how many such slices are counted together as a block.
+SLICE_BYTES = 700_000
+SLICES_IN_BLOCK = 8
 #: Bits of a pair's number that hold the id of the second tokenizer.
 ID_BITS = 24
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -271,12 +272,11 @@ def aligned_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     schema = T.StructType([*fields, T.StructField("groups", T.StringType()), *LINKED.fields])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, block = Aligner(byte_level, pieces), TaskContext.get().partitionId() << 32
-        for part in (part for batch in batches for part in slices(batch, "text", BLOCK_BYTES)):
-            found = aligner(part["text"])
-            columns = [pa.array([block] * len(part), pa.int64()), part["doc_id"], *found]
-            yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
-            block += 1
+        aligner, first = Aligner(byte_level, pieces), TaskContext.get().partitionId() << 32
+        parts = (part for batch in batches for part in slices(batch, "text", SLICE_BYTES))
+        for n, part in enumerate(parts):
+            block = pa.array([first + n // SLICES_IN_BLOCK] * len(part), pa.int64())
+            yield pa.RecordBatch.from_arrays([block, part["doc_id"], *aligner(part["text"])], schema.fieldNames())
 
     return docs.select("doc_id", "text").mapInArrow(encode, schema)
 
