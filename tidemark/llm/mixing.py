@@ -54,33 +54,37 @@ def draw(seed: int, *keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 64 - DRAW_BITS) / F.lit(float(2**DRAW_BITS))
 
 
+def _copies(sizes: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
+    """``sizes`` with ``of_source``, ``source_size``, ``target`` and ``copies``: how often each document is taken.
+
+    A document of a source with rate ``target / source_size`` is taken
+    floor(rate) times, and once more with a probability equal to the rest,
+    drawn from a hash of its id, so that reruns agree.
+    """
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    copies = F.floor(rate) + (draw(seed, F.col("doc_id")) < rate - F.floor(rate)).cast("long")
+    targets = targets.withColumnRenamed("source", "of_source")
+    return sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("copies", copies.cast("long"))
+
+
 def copies_per_document(
     docs: DataFrame, weights: Sequence[float], budget: float = 1.5, most: float = 2.0, seed: int = 7
 ) -> DataFrame:
     """``(doc_id, size, source_size, target, copies)`` of every row of ``docs``.
 
-    A document of a source with rate ``target / source_size`` is taken
-    floor(rate) times, and once more with a probability equal to the rest,
-    drawn from a hash of its id, so that reruns agree. Rows that repeat an id
-    share its draw. Null texts have size 0; a source without words has rate
-    0; a null source is a source of its own.
+    Rows that repeat an id share its draw. Null texts have size 0; a source
+    without words has rate 0; a null source is a source of its own. An empty
+    table gives no rows.
     """
     sizes = stored(docs.select("doc_id", "source", size_in_words(F.col("text")).alias("size")), "sizes")
-    targets = source_targets(sizes, weights, budget, most).withColumnRenamed("source", "of_source")
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    copies = F.floor(rate) + (draw(seed, F.col("doc_id")) < rate - F.floor(rate)).cast("long")
-    return sizes.join(targets, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "doc_id", "size", "source_size", "target", copies.cast("long").alias("copies")
-    )
+    taken = _copies(sizes, source_targets(sizes, weights, budget, most), seed)
+    return taken.select("doc_id", "size", "source_size", "target", "copies")
 
 
 def mix(docs: DataFrame, weights: Sequence[float], budget: float = 1.5, most: float = 2.0, seed: int = 7) -> DataFrame:
     """``docs`` with every row repeated as often as ``copies_per_document`` says; the columns stay the same."""
     sizes = docs.select("source", size_in_words(F.col("text")).alias("size"))
-    targets = source_targets(sizes, weights, budget, most).select(
-        F.col("source").alias("_source"), (F.col("target") / F.nullif("source_size", F.lit(0))).alias("_rate")
-    )
-    rate = F.coalesce("_rate", F.lit(0.0))
-    copies = F.floor(rate).cast("int") + (draw(seed, docs["doc_id"]) < rate - F.floor(rate)).cast("int")
-    taken = docs.join(targets, docs["source"].eqNullSafe(F.col("_source"))).withColumn("_copies", copies)
-    return taken.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns])
+    rows = docs.select("doc_id", "source", F.struct(*docs.columns).alias("row"))
+    taken = _copies(rows, source_targets(sizes, weights, budget, most), seed).where("copies > 0")
+    repeated = taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select(*[F.col("row").getField(c).alias(c) for c in docs.columns])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import LOWER_TABLE, mix
 from tidemark.llm.components import components
-from tidemark.llm.stored import stored
+from tidemark.llm.stored import free_name, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -212,6 +212,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) ->
     can't be told apart and are all kept.
     """
     groups = near_duplicates(docs.where("doc_id is not null"), words, distance)
-    leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_leader")).distinct()
+    leader = free_name(docs, "leader")
+    leaders = groups.where("doc_id = component_id").select(F.col("doc_id").alias(leader)).distinct()
     unnamed = docs.where("doc_id is null")
-    return docs.join(leaders, F.col("doc_id") == F.col("_leader"), "left_semi").dropDuplicates(["doc_id"]).unionByName(unnamed)
+    return docs.join(leaders, F.col("doc_id") == F.col(leader), "left_semi").dropDuplicates(["doc_id"]).unionByName(unnamed)

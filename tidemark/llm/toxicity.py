@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.llm.arrays import byte_values, lower_ascii, run_hashes, slices, utf8, word_spans
+from tidemark.llm.exchange import member
+from tidemark.llm.stored import stored
 
 FEATURE_BITS = 20
 #: Letters of the word beginnings that count as patterns.
@@ -34,6 +36,7 @@ INSULTS = (
 LEXICONS = 6
 #: Labelled documents that voters, label model and classifier are fitted on, at most.
 FIT_DOCUMENTS = 12_000
+#: Words and word beginnings that the classifier knows, at most.
 TERMS = 8_192
 
 #: Log-likelihood gain at which a term counts as tied to the label: chance alone brings it less than once in a lexicon.
@@ -151,46 +154,82 @@ def _train(rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, width: int
     return weights, bias
 
 
-def fit(texts: pa.Array, toxic: np.ndarray) -> Classifier:
-    """Mine the lexicons, let the voters vote, and train the classifier on the label model's posteriors."""
-    if not len(texts) or not toxic.any():
-        return Classifier(np.zeros(0, np.int64), np.zeros(0), -5.0)
-    found, base = [], 0
-    for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-        row, feature = features(part.column(0), insult_features())
-        found.append(np.unique((row + base) * (1 << FEATURE_BITS) + feature))
-        base += len(part)
-    rows, feature = np.divmod(np.concatenate(found), 1 << FEATURE_BITS)
-    on_toxic = np.bincount(feature[toxic[rows]], minlength=1 << FEATURE_BITS)
-    on_clean = np.bincount(feature[~toxic[rows]], minlength=1 << FEATURE_BITS)
-    n_toxic, n_clean = int(toxic.sum()), int((~toxic).sum())
-    share, seen = n_toxic / len(toxic), on_toxic + on_clean
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.nan_to_num(on_toxic * np.log(on_toxic / (seen * share))) + np.nan_to_num(on_clean * np.log(on_clean / (seen * (1 - share))))
-    gain[INSULT] += SIGNIFICANT  # always known
-    known = np.argsort(-gain, kind="stable")[:TERMS]
-    known = np.sort(known[gain[known] >= SIGNIFICANT])
-    mined = known[(on_toxic[known] >= PRECISE * seen[known]) & (known != INSULT)]
-    voter = np.full(1 << FEATURE_BITS, -1)
-    voter[mined] = mined % 4 * LEXICONS + np.arange(len(mined)) % LEXICONS
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the voters look at in each text: its different features, and whether it shouts in either way."""
+    insults = insult_features()
+    for part in (part for batch in batches for part in slices(batch, "text")):
+        row, feature = features(part["text"], insults)
+        row, feature = np.divmod(np.unique((row << FEATURE_BITS) + feature), 1 << FEATURE_BITS)
+        edges = pa.array(np.searchsorted(row, np.arange(len(part) + 1)), pa.int32())
+        terms = pa.ListArray.from_arrays(edges, pa.array(feature.astype(np.int32)))
+        loud = [pa.array(c, pa.bool_()) for c in np.array([shouting(t or "") for t in part["text"].to_pylist()]).reshape(-1, 2).T]
+        yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], terms, *loud], ["doc_id", "toxic", "terms", "capitals", "exclaims"])
+
+
+def tied_terms(texts: DataFrame, n_toxic: int, n_clean: int, most: int) -> DataFrame:
+    """``(term, on_toxic, seen)`` of the terms that tell toxic from clean texts, at most the ``most`` telling ones."""
+    share = n_toxic / (n_toxic + n_clean)
+    counts = texts.select("toxic", F.explode("terms").alias("term")).groupBy("term").agg(
+        F.count_if("toxic").alias("on_toxic"), F.count(F.lit(1)).alias("seen")
+    )
+
+    def part(count: Column, expected: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (F.col("seen") * expected))).otherwise(0.0)
+
+    gain = part(F.col("on_toxic"), share) + part(F.col("seen") - F.col("on_toxic"), 1 - share)
+    tied = counts.withColumn("gain", gain + F.when(F.col("term") == INSULT, SIGNIFICANT).otherwise(0.0))
+    return tied.where(F.col("gain") >= SIGNIFICANT).orderBy(F.desc("gain"), "term").limit(most).select("term", "on_toxic", "seen")
+
+
+def fit(texts: pa.Table, known: np.ndarray, precise: np.ndarray, share: float) -> Classifier:
+    """Let the voters vote, and train the classifier on the label model's posteriors.
+
+    ``texts`` holds, for each text, ``terms`` as places in ``known``, and how
+    it shouts; ``precise`` tells which known terms are worth a vote.
+    """
+    lists = texts["terms"].combine_chunks()
+    rows, columns = np.repeat(np.arange(len(texts)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()
+    voter = np.full(len(known), -1)
+    voter[precise] = known[precise] % 4 * LEXICONS + np.arange(int(precise.sum())) % LEXICONS
     votes = np.zeros((len(texts), 3 * LEXICONS + 3), bool)
-    votes[rows[voter[feature] >= 0], voter[feature][voter[feature] >= 0]] = True
-    votes[rows[feature == INSULT], -3] = True
-    votes[:, -2:] = [shouting(t or "") for t in texts.to_pylist()]
+    fired = voter[columns] >= 0
+    votes[rows[fired], voter[columns[fired]]] = True
+    votes[rows[known[columns] == INSULT], -3] = True
+    votes[:, -2:] = np.stack([texts[c].to_numpy() for c in ("capitals", "exclaims")], axis=1)
     votes = votes[:, votes.any(axis=0)]
     labels = label_model(votes, share).posterior(votes.astype(float)) if votes.size else np.zeros(len(texts))
-    kept = np.isin(feature, known)
-    weights, bias = _train(rows[kept], np.searchsorted(known, feature[kept]), labels, len(known))
-    return Classifier(known, weights, bias)
-
-
-def learn(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS) -> Classifier:
-    """Fit on at most ``most`` of the documents that ``labels`` (``doc_id``, ``toxic``) marks, chosen by a hash of their ids."""
-    known = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("_toxic"))
-    known = known.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    sample = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").dropDuplicates(["doc_id"])
-    table = sample.orderBy("doc_id").select("text", "_toxic").toArrow().combine_chunks()
-    return fit(table["text"].combine_chunks(), table["_toxic"].to_numpy())
+    return Classifier(known, *_train(rows, columns, labels, len(known)))
+
+
+def learn(docs: DataFrame, labels: DataFrame, most: int = FIT_DOCUMENTS, most_terms: int = TERMS) -> Classifier:
+    """Fit on at most ``most`` of the documents that ``labels`` (``doc_id``, ``toxic``) marks, chosen by a hash of their ids.
+
+    The classifier knows at most ``most_terms`` words and word beginnings,
+    those most tied to the label. Texts stay in the tasks, which turn them
+    into terms and count these by label; the driver sees the chosen terms of
+    each document only. Without toxic documents every text scores low.
+    """
+    marked = labels.where("doc_id is not null and toxic is not null").select("doc_id", (F.col("toxic") > 0).alias("toxic"))
+    marked = marked.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sample = docs.select("doc_id", "text").join(F.broadcast(marked), "doc_id").dropDuplicates(["doc_id"])
+    kinds = "doc_id long, toxic boolean, terms array<int>, capitals boolean, exclaims boolean"
+    sample = sample.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "toxic")
+    texts = stored(sample.mapInArrow(_terms, kinds), "toxicity_terms")
+    n_toxic, n_clean = texts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    if not n_toxic:
+        return Classifier(np.zeros(0, np.int64), np.zeros(0), -5.0)
+    tied = tied_terms(texts, n_toxic, n_clean, most_terms).toArrow().sort_by("term")
+    known, on_toxic, seen = (c.to_numpy().astype(np.int64) for c in tied.columns)
+
+    @F.arrow_udf("array<int>")
+    def places(terms: pa.Array) -> pa.Array:
+        flat, edges = terms.flatten().to_numpy(), np.append(0, np.cumsum(terms.value_lengths().to_numpy()))
+        at = np.searchsorted(known, flat)
+        hit = member(flat, known)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(hit))[edges], pa.int32()), pa.array(at[hit].astype(np.int32)))
+
+    chosen = texts.select("doc_id", places("terms").alias("terms"), "capitals", "exclaims").orderBy("doc_id").toArrow()
+    return fit(chosen, known, (on_toxic >= PRECISE * seen) & (known != INSULT), n_toxic / (n_toxic + n_clean))
 
 
 def score(docs: DataFrame, classifier: Classifier, into: str = "score") -> DataFrame:
