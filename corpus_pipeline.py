@@ -9,10 +9,11 @@ on from there, so a lost executor costs no finished stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm import mixing, packing, simhash, substrings, toxicity
 from tidemark.llm.queries import word_tokenizer
-from tidemark.llm.stored import stored
+from tidemark.llm.stored import free_name, stored
 
 #: Toxicity score from which a document is rejected.
 TOXIC = 0.3
@@ -21,8 +22,8 @@ TOXIC = 0.3
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text doesn't read as toxic to a classifier trained on the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir.rstrip('/')}/labels.parquet")
-    scored = toxicity.score(docs, toxicity.learn(docs, labels), into="_toxicity")
-    return scored.where(f"_toxicity < {TOXIC}").drop("_toxicity")
+    score = free_name(docs, "toxicity")
+    return toxicity.score(docs, toxicity.learn(docs, labels), into=score).where(F.col(score) < TOXIC).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
