@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from tidemark.llm.arrays import lower_ascii, mix, slices, utf8, word_hashes, wor
 from tidemark.llm.exchange import PART_BYTES, in_parts, pack, unpack
 from tidemark.llm.stored import stored
 
+#: Powers of two, as are the rows of turns below, so that the low bits of a hash choose among them.
 CLASSES, FEATURES = 64, 4096
 #: Turns of the tree in each class, and its leaves.
 TURNS = 10
@@ -94,29 +96,38 @@ def starting_odds(sizes: np.ndarray) -> np.ndarray:
     return odds.ravel()
 
 
-_TURN_HASHES = mix(np.arange(1, CLASSES * LEAVES + 1, dtype=np.uint64)).astype(np.uint32)
+_TURN = np.arange(TURNS)
+#: For each leaf and turn: the number of the turn's node, its hash, and the side taken there as 1 or -1.
+_NODES = (np.arange(CLASSES * LEAVES) // LEAVES * LEAVES)[:, None] + (1 << _TURN) + (np.arange(CLASSES * LEAVES)[:, None] % LEAVES >> (TURNS - _TURN))
+_NODE_HASHES = mix(_NODES.astype(np.uint64) + np.uint64(1)).astype(np.uint32)
+_SIDES = ((np.arange(LEAVES)[:, None] >> (TURNS - 1 - _TURN) & 1) * 2 - 1).astype(np.float32)
 
 
 def _turns(weights: np.ndarray, odds: np.ndarray, contexts: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each token and turn: the weights' cells, the side taken as 1 or -1, and the log odds of that side."""
-    turn, own = np.arange(TURNS), leaves[:, None] % LEAVES
-    node = (leaves[:, None] - own) + (1 << turn) + (own >> (TURNS - turn))
-    side = ((own >> (TURNS - 1 - turn) & 1) * 2 - 1).astype(np.float32)
     # The upper half of each feature's hash, as the lower bits choose the rows of the classes.
-    cells = ((contexts >> np.uint64(32)).astype(np.uint32)[:, :, None] ^ _TURN_HASHES[node]) % np.uint32(TURN_ROWS * CLASSES)
-    return cells, side, side * (odds[node] + weights[FEATURES + 1 :].reshape(-1)[cells].sum(axis=0))
-
-
-def _log_chances(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Log probability of every class after each context; one row of the weights is common to all."""
-    logits = weights[rows[0]] + weights[rows[1]] + weights[rows[2]] + weights[FEATURES]
+    cells = (contexts >> np.uint64(32)).astype(np.uint32)[:, :, None] ^ np.take(_NODE_HASHES, leaves, axis=0)
+    cells &= np.uint32(TURN_ROWS * CLASSES - 1)
+    side, own = _SIDES[leaves % LEAVES], weights[FEATURES + 1 :].reshape(-1)
+    taken = odds[np.take(_NODES, leaves, axis=0)]
+    for feature in cells:
+        taken += own[feature]
+    return cells, side, side * taken
+
+
+def _odds_of_classes(weights: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Scores of every class after each context, and their exponentials; one row of the weights is common to all."""
+    logits = weights[rows[0]]
+    logits += weights[rows[1]]
+    logits += weights[rows[2]]
+    logits += weights[FEATURES]
     logits -= logits.max(axis=1, keepdims=True)
-    return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
+    return logits, np.exp(logits)
 
 
 def _rows(contexts: np.ndarray) -> np.ndarray:
     """The rows of the weights that the features have for the classes."""
-    return (contexts % np.uint64(FEATURES)).astype(np.uint16)
+    return (contexts & np.uint64(FEATURES - 1)).astype(np.uint16)
 
 
 def log_probabilities(weights: np.ndarray, odds: np.ndarray, tokens: Tokens) -> np.ndarray:
@@ -124,9 +135,10 @@ def log_probabilities(weights: np.ndarray, odds: np.ndarray, tokens: Tokens) ->
     contexts, leaves, found = tokens.contexts(), tokens.leaves(), np.zeros(len(tokens.hashes))
     for lo in range(0, len(found), BATCH):
         some = slice(lo, lo + BATCH)
-        chances = _log_chances(weights, _rows(contexts[:, some]))
+        logits, all_odds = _odds_of_classes(weights, _rows(contexts[:, some]))
         taken = _turns(weights, odds, contexts[:, some], leaves[some])[2]
-        found[some] = chances[np.arange(len(chances)), tokens.classes[some]] - np.logaddexp(0, -taken).sum(axis=1)
+        chosen = logits[np.arange(len(logits)), tokens.classes[some]] - np.log(all_odds.sum(axis=1))
+        found[some] = chosen - np.log1p(np.exp(-np.maximum(taken, -80))).sum(axis=1)
     return found
 
 
@@ -134,20 +146,21 @@ def _updates(start: np.ndarray, odds: np.ndarray, batches: Iterator[pa.RecordBat
     """What a task's documents change in the weights, with each feature's number of tokens."""
     weights, past = start.copy(), np.full(FEATURES + 1, 1e-3, np.float32)
     turn_weights, turn_past = weights[FEATURES + 1 :].reshape(-1), np.full(TURN_ROWS * CLASSES, HOLD)
-    seen, lot = np.zeros(len(start)), 0
+    seen, lot = np.zeros(len(start)), TaskContext.get().partitionId() % LOTS if TaskContext.get() else 0
     for part in (part for batch in batches for part in slices(batch, "text")):
         tokens = Tokens.of(part["text"])
-        lot = int(tokens.hashes[0] % np.uint64(LOTS)) if not seen.any() else lot
         contexts, leaves = tokens.contexts(), tokens.leaves()
         rows_of = _rows(contexts)
         for lo in range(0, len(tokens.hashes), BATCH):
             own, target = rows_of[:, lo : lo + BATCH], tokens.classes[lo : lo + BATCH]
-            error = np.exp(_log_chances(weights, own))
+            _, error = _odds_of_classes(weights, own)
+            error /= error.sum(axis=1, keepdims=True)
             error[np.arange(len(target)), target] -= 1
             order = np.argsort(own.ravel(), kind="stable")
             rows = own.ravel()[order].astype(np.int64)
             edges = np.append(0, np.flatnonzero(np.diff(rows)) + 1)
-            slope = np.vstack([np.add.reduceat(error[order % len(target)], edges, axis=0), error.sum(axis=0)])
+            by_class = np.take(np.ascontiguousarray(error.T), order % len(target), axis=1)
+            slope = np.vstack([np.add.reduceat(by_class, edges, axis=1).T, error.sum(axis=0)])
             counts = np.append(np.diff(np.append(edges, len(order))), len(target)).astype(np.float32)
             rows = np.append(rows[edges], FEATURES)
             slope /= np.sqrt(counts)[:, None]
@@ -159,7 +172,8 @@ def _updates(start: np.ndarray, odds: np.ndarray, batches: Iterator[pa.RecordBat
             cells, side, taken = _turns(weights, odds, contexts[:, some], leaves[some])
             error = -side / (1 + np.exp(np.minimum(taken, 80)))
             cells, size = cells.reshape(len(cells), -1), len(turn_past)
-            slope = sum(np.bincount(c, error.ravel(), size) for c in cells)
+            errors = error.ravel().astype(float)
+            slope = sum(np.bincount(c, errors, size) for c in cells)
             counts = sum(np.bincount(c, minlength=size) for c in cells)
             slope /= np.sqrt(np.maximum(counts, 1))
             turn_past += slope**2

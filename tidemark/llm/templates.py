@@ -16,7 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -119,7 +119,6 @@ def _token(*parts: str) -> int:
     return xxhash.xxh64_intdigest("\0".join(parts)) - (1 << 63)
 
 
-@lru_cache(maxsize=50_000)
 def hints(path: tuple[str, ...]) -> tuple[bool, tuple[int, ...]]:
     """Whether an element is outside any article by its tags, and the tokens of those on its path that names hint at."""
     tags = [step.partition(".")[0] for step in path]
@@ -133,7 +132,12 @@ def hints(path: tuple[str, ...]) -> tuple[bool, tuple[int, ...]]:
     return never, tuple(found)
 
 
-def _read(page: str) -> list[tuple[str, int, bool, tuple[int, ...]]]:
+def _remembered_hints() -> Callable[[tuple[str, ...]], tuple[bool, tuple[int, ...]]]:
+    """``hints`` with a memory of its own for each task; most paths of a site come again on every page."""
+    return lru_cache(maxsize=50_000)(hints)
+
+
+def _read(page: str, hints: Callable[[tuple[str, ...]], tuple[bool, tuple[int, ...]]]) -> list[tuple[str, int, bool, tuple[int, ...]]]:
     """A page's blocks: text, token of the container with all its own text, and the path's hints."""
     found = list(blocks(page))
     whole: dict[int, list[str]] = defaultdict(list)
@@ -145,11 +149,12 @@ def _read(page: str) -> list[tuple[str, int, bool, tuple[int, ...]]]:
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per host and token of a batch: the pages that hold it, its text there, and all text of those pages."""
+    known_hints = _remembered_hints()
     for batch in batches:
         sums: dict[tuple, list[int]] = defaultdict(lambda: [0, 0, 0])
         for host, page in zip(*(c.to_pylist() for c in batch.columns)):
             sizes: dict[tuple[int, int], int] = defaultdict(int)
-            for text, token, never, hinted in _read(page or ""):
+            for text, token, never, hinted in _read(page or "", known_hints):
                 if never:
                     continue
                 sizes[HINTED if hinted else FIXED, token] += len(text)
@@ -184,11 +189,12 @@ def host_templates(pages: DataFrame) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known_hints = _remembered_hints()
     for batch in batches:
         texts = []
         for page, *known in zip(*(batch[c].to_pylist() for c in ("html", "wrappers", "fixed"))):
             wrappers, fixed = (set(tokens or ()) for tokens in known)
-            found = [(text, token) for text, token, never, hinted in _read(page or "") if not never and wrappers.issuperset(hinted)]
+            found = [(text, token) for text, token, never, hinted in _read(page or "", known_hints) if not never and wrappers.issuperset(hinted)]
             own = [text for text, token in found if token not in fixed]
             texts.append("\n".join(own or [text for text, _ in found]))
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
