@@ -9,12 +9,12 @@ JOBS = {
     sales: [
         "mom_sales_report", "mom_sales_report_all_products", "return_asof_match", "purchases_without_return",
         "signed_unit_ledger", "monthly_net_units", "top_products_by_month", "product_id_lookup",
-        "product_price_lookup", "explode_items",
+        "product_price_lookup", "explode_items", "revenue_at_day_price",
     ],
     quality: [
         "null_profile", "duplicate_row_count", "duplicate_keys", "clickstream_quality_report",
         "transaction_quality_report", "schema_drift", "traffic_reconciliation", "basket_consistency_check",
-        "dimension_quality_report",
+        "dimension_quality_report", "redelivery_comparison",
     ],
     traffic: [
         "daily_traffic_summary", "visit_sessions", "campaign_daily_traffic", "traffic_breakdown_rollup",

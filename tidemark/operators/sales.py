@@ -292,3 +292,41 @@ def top_products_by_month(monthly: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("transaction_year", "transaction_month", "product_id", "total_items_sold", "rank")
     )
+
+
+def revenue_at_day_price(transactions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Monthly units bought per product, each valued at the catalog price that held on its day.
+
+    A price holds from its snapshot day until the day before the product's
+    next priced snapshot; the lowest price of a day counts. Units and prices
+    are first reduced to one row per product and day, so following a
+    product's prices through time never takes more rows than it has days.
+    """
+    units = (
+        transactions.where(F.col("transaction_type") == "purchase")
+        .select(F.explode("items").alias("product_id"), "utc_date")
+        .where(F.col("product_id").isNotNull())
+        .groupBy("product_id", "utc_date")
+        .agg(F.count(F.lit(1)).alias("units"))
+    )
+    prices = (
+        catalog.where(F.col("price").isNotNull() & ~F.isnan("price"))
+        .groupBy("product_id", F.col("snapshot_date").alias("utc_date"))
+        .agg(F.min("price").alias("price"))
+    )
+    # The frame holds all rows of the current day, so a price counts from its own day on.
+    until_day = Window.partitionBy("product_id").orderBy("utc_date").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    valued = units.unionByName(prices, allowMissingColumns=True).select(
+        "product_id", "utc_date", "units", F.last("price", ignorenulls=True).over(until_day).alias("price")
+    )
+    return (
+        valued.where(F.col("units").isNotNull())
+        .groupBy("product_id", F.year("utc_date").alias("year"), F.month("utc_date").alias("month"))
+        .agg(
+            F.sum("units").alias("units_bought"),
+            F.sum(F.when(F.col("price").isNull(), F.col("units")).otherwise(0)).alias("unpriced_units"),
+            F.sum(F.col("units") * F.col("price")).alias("revenue"),
+        )
+    )

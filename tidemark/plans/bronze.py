@@ -120,7 +120,7 @@ def seed_bronze_dimension(lake: Lake, rows: DataFrame, name: str) -> None:
 SEEDS = {HITS: seed_bronze_hits, TRANSACTIONS_TABLE: seed_bronze_transactions}
 
 
-def _seed_once(spark: SparkSession, lake: Lake, table: str, seed: Callable[[], None]) -> None:
+def seed_once(spark: SparkSession, lake: Lake, table: str, seed: Callable[[], None]) -> None:
     """Run a first load unless an earlier run finished it; a load stopped half-way is done again."""
     finished = lake.bronze(f"_first_loads/{table}")
     if not path_exists(spark, finished):
@@ -142,7 +142,7 @@ def seeded_lake(
     lake = job_lake(spark, label, root)
     for table in tables:
         seed = SEEDS.get(table, partial(seed_bronze_dimension, name=table))
-        _seed_once(spark, lake, table, lambda: seed(lake, rows=read_source(spark, source_dir, table)))
+        seed_once(spark, lake, table, lambda: seed(lake, rows=read_source(spark, source_dir, table)))
     return lake
 
 
@@ -269,7 +269,7 @@ def transactions_upsert(spark: SparkSession, source_dir: str, root: str | None =
     """Merge the later transaction export into the stored transactions, one row per key."""
     lake = job_lake(spark, "transactions-upsert", root)
     stored = read_source(spark, source_dir, TRANSACTIONS_TABLE)
-    _seed_once(spark, lake, TRANSACTIONS_TABLE, lambda: seed_transaction_store(lake, stored))
+    seed_once(spark, lake, TRANSACTIONS_TABLE, lambda: seed_transaction_store(lake, stored))
     upsert_transactions(lake, read_export(spark, source_dir, "transaction_increment"))
     return bronze_transactions(spark, lake)
 

@@ -78,6 +78,12 @@ def begin(spark: SparkSession, lake: Lake, table: str, schema: T.StructType, as_
     return mark.isoformat() if mark else BEGINNING
 
 
+def mark_before(spark: SparkSession, lake: Lake, table: str, as_of: dt.date) -> dt.date | None:
+    """The latest day that bronze held before ``as_of`` was first promoted, None if it was empty."""
+    first_days = [e["first_day"] for e in _entries(spark, lake, table) if e["as_of"] == as_of.isoformat()]
+    return dt.date.fromisoformat(first_days[0]) if first_days and first_days[0] != BEGINNING else None
+
+
 def replace_days(
     lake: Lake, table: str, content: DataFrame, as_of: dt.date | None, first_day: str, sort_cols: tuple[str, ...]
 ) -> list[dt.date]:

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import quality, reconcile
+from tidemark.operators import merge, quality, reconcile, redelivery
 from tidemark.sources.tables import SCHEMAS, SOURCE_TABLES, read_export, read_source
 
 # Tables whose rows with equal values in these columns are exact copies.
@@ -80,6 +80,25 @@ def dimension_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+#: Exports that carry the same records again: the first export, the later one and the key of their records.
+REDELIVERIES = (
+    ("hit_feed", "hit_feed_increment", merge.HIT_ID),
+    ("shop_transactions", "transaction_increment", merge.TRANSACTION_KEY),
+)
+
+
+def redelivery_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Column by column, how many records the later exports give a value that the first ones don't have."""
+    return _union(
+        [
+            redelivery.redelivery_comparison(
+                read_export(spark, source_dir, first), read_export(spark, source_dir, later), keys, first
+            )
+            for first, later, keys in REDELIVERIES
+        ]
+    )
+
+
 # Reference SQL (DuckDB, over views named after the source tables).
 _DUCK_TYPE = """CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
     WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double'
@@ -216,3 +235,22 @@ GROUP BY snapshot_date, {key} HAVING n > 1
 
 
 DIMENSION_QUALITY_REPORT_SQL = " UNION ALL ".join(_snapshot_findings_sql(t, k) for t, k in quality.SNAPSHOT_KEYS.items())
+
+
+def _redelivery_sql(first: str, later: str, keys: list[str], column: str) -> str:
+    value = "try_cast(trim(l.hit_time_gmt) AS BIGINT)" if column == "hit_time_gmt" else f"l.{column}"
+    same_key = " AND ".join(f"f.{k} IS NOT DISTINCT FROM l.{k}" for k in keys)
+    shared = f"SELECT DISTINCT {', '.join(f'l.{k}' for k in keys)} FROM {later} l WHERE EXISTS (SELECT 1 FROM {first} f WHERE {same_key})"
+    changed = f"{shared} AND NOT EXISTS (SELECT 1 FROM {first} f WHERE {same_key} AND f.{column} IS NOT DISTINCT FROM {value})"
+    return (
+        f"SELECT '{first}' AS table_name, '{column}' AS column_name, "
+        f"(SELECT count(*) FROM ({shared})) AS shared_keys, (SELECT count(*) FROM ({changed})) AS changed_keys"
+    )
+
+
+REDELIVERY_COMPARISON_SQL = " UNION ALL ".join(
+    _redelivery_sql(first, later, keys, column)
+    for first, later, keys in REDELIVERIES
+    for column in SCHEMAS[first].fieldNames()
+    if column in SCHEMAS[later].fieldNames() and column not in keys
+)

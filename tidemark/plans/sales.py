@@ -95,6 +95,13 @@ def explode_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.explode_items(read_source(spark, source_dir, "shop_transactions"))
 
 
+def revenue_at_day_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly purchase revenue per product, each unit at the price that held on its day."""
+    return sales.revenue_at_day_price(
+        read_source(spark, source_dir, "shop_transactions"), read_source(spark, source_dir, "product_catalog")
+    )
+
+
 # Reference SQL (DuckDB, over views named after the source tables) stating
 # what each sales job returns with its default parameters. Return matching is
 # written here as a range join, independently of the window form above.
@@ -232,3 +239,14 @@ SELECT order_id, email, transaction_type, utc_date,
        items[i] AS product_id, CAST(i AS INTEGER) AS position
 FROM (SELECT *, generate_subscripts(items, 1) AS i FROM shop_transactions)
 """
+
+REVENUE_AT_DAY_PRICE_SQL = """
+WITH u AS (SELECT utc_date, unnest(items) AS product_id FROM shop_transactions WHERE transaction_type = 'purchase'),
+p AS (SELECT product_id, snapshot_date, min(price) AS price FROM product_catalog
+      WHERE price IS NOT NULL AND NOT isnan(price) GROUP BY ALL)
+SELECT u.product_id, CAST(year(utc_date) AS INTEGER) AS year, CAST(month(utc_date) AS INTEGER) AS month,
+       count(*) AS units_bought, count(*) - count(price) AS unpriced_units, sum(price) AS revenue
+FROM u ASOF LEFT JOIN p ON u.product_id = p.product_id AND u.utc_date >= p.snapshot_date
+WHERE u.product_id IS NOT NULL
+GROUP BY u.product_id, year(utc_date), month(utc_date)
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.operators import approx, traffic
+from tidemark.operators import approx, attribution, traffic
 from tidemark.sources.tables import read_source
 
 
@@ -84,6 +84,11 @@ def approx_top_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_top_pages(_hits(spark, source_dir))
 
 
+def campaign_path_attribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credit for orders, shared among all campaigns on the visitors' way to them."""
+    return attribution.campaign_path_attribution(_hits(spark, source_dir))
+
+
 # Reference SQL (DuckDB, over views named after the source tables).
 _HITS = "hits AS (SELECT DISTINCT * FROM hit_feed)"
 _DAY = "(DATE '1970-01-01' + CAST(floor({x} / 86400) AS INTEGER))"
