@@ -65,8 +65,9 @@ def promote_hits(
     new ones.
     """
     spark, as_of = export.sparkSession, _date(as_of)
-    first_day = promotions.begin(spark, lake, HITS, BRONZE_HITS, as_of, tuple(merge.HIT_ID))
+    log = promotions.finish_interrupted(spark, lake, HITS, tuple(merge.HIT_ID))
     bronze = bronze_hits(spark, lake)
+    first_day = promotions.first_day(log, bronze, as_of)
     window = _promotion_window(first_day, as_of)
     staged = export.where(window)
     known = bronze if promotions.is_promoted(spark, lake, HITS) else bronze.select(*HIT_FEED.fieldNames())
@@ -89,8 +90,9 @@ def promote_transactions(lake: Lake, export: DataFrame, as_of: str | dt.date = D
     exactly, repeats included. Columns new in the export are added to bronze.
     """
     spark, as_of = export.sparkSession, _date(as_of)
-    first_day = promotions.begin(spark, lake, TRANSACTIONS_TABLE, TRANSACTIONS, as_of, ("order_id",))
+    log = promotions.finish_interrupted(spark, lake, TRANSACTIONS_TABLE, ("order_id",))
     bronze = bronze_transactions(spark, lake)
+    first_day = promotions.first_day(log, bronze, as_of)
     window = _promotion_window(first_day, as_of)
     staged = export.where(window)
     _store_findings(lake, "transactions/quality", quality.transaction_quality_report(staged))

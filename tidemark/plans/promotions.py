@@ -64,17 +64,16 @@ def finish_interrupted(spark: SparkSession, lake: Lake, table: str, sort_cols: t
     return entries
 
 
-def begin(spark: SparkSession, lake: Lake, table: str, schema: T.StructType, as_of: dt.date, sort_cols: tuple[str, ...]) -> str:
-    """Finish an interrupted promotion, then return the first day to promote for ``as_of``.
+def first_day(entries: list[Row], bronze: DataFrame, as_of: dt.date) -> str:
+    """The first day to promote for ``as_of``, given the table's log and contents.
 
     That is the latest day in bronze, or, when ``as_of`` was promoted before,
     the day that run started from, so that a rerun covers the same days.
     """
-    entries = finish_interrupted(spark, lake, table, sort_cols)
     earlier = [e["first_day"] for e in entries if e["as_of"] == as_of.isoformat()]
     if earlier:
         return earlier[0]
-    mark = merge.high_water_mark(read_table(spark, lake.bronze(table), schema))
+    mark = merge.high_water_mark(bronze)
     return mark.isoformat() if mark else BEGINNING
 
 
