@@ -3,9 +3,7 @@
 Every common word is an anchor; the next few words that are none form its
 chain, and anchor and chain together make a signature. Boilerplate hardly
 holds such words, so the set of a document's signatures follows its prose. Two
-sets are compared by Jaccard likeness. Where a least likeness is asked for,
-sets are partitioned by length, and pairs from partitions too far apart to
-reach it are not compared.
+sets are compared by Jaccard likeness.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import byte_values, lower_ascii, run_hashes, slices, utf8, word_spans
@@ -30,9 +28,8 @@ COMMON_WORDS = (
 #: Words whose hash is a multiple of this also anchor, so that texts without common words have spots.
 OTHER_ANCHORS = 16
 CHAIN = 3
-#: Cells into which the range of ids is cut to deal documents out in order.
-CELLS = 2_048
-ROWS_TOGETHER = 2_000
+#: Most ranges into which documents are dealt in order, and fewest rows of a range.
+RANGES, ROWS_TOGETHER = 2_048, 2_000
 
 
 def common_hashes() -> np.ndarray:
@@ -65,58 +62,49 @@ def signatures(column: pa.Array, common: np.ndarray, chain: int = CHAIN) -> np.n
     return np.unique(owner << np.uint64(32) | np.concatenate([spots, heads]) >> np.uint64(32))
 
 
-def _sizes(sets: np.ndarray, n: int) -> np.ndarray:
+def set_sizes(sets: np.ndarray, n: int) -> np.ndarray:
     return np.bincount((sets >> np.uint64(32)).astype(np.int64), minlength=n)
 
 
-def likeness(left: np.ndarray, right: np.ndarray, n: int, least: float = 0.0) -> np.ndarray:
-    """Jaccard likeness of the ``n`` pairs of signature sets; two empty sets are alike.
-
-    With ``least``, pairs below it may give 0: sets whose lengths lie two or
-    more partitions apart, each partition reaching from one length to that
-    length over ``least``, can't be that alike and are pruned.
-    """
-    sizes = _sizes(left, n), _sizes(right, n)
-    if least > 0:
-        band = [np.floor(np.log(np.maximum(s, 1)) / -np.log(min(least, 1 - 1e-9))) for s in sizes]
-        near = np.abs(band[0] - band[1]) < 2
-        left, right = (s[near[(s >> np.uint64(32)).astype(np.int64)]] for s in (left, right))
-    shared = _sizes(np.intersect1d(left, right, assume_unique=True), n)
-    union = sizes[0] + sizes[1] - shared
+def likeness(left: np.ndarray, right: np.ndarray, n: int) -> np.ndarray:
+    """Jaccard likeness of the ``n`` pairs of signature sets; two empty sets are alike."""
+    shared = set_sizes(np.intersect1d(left, right, assume_unique=True), n)
+    union = set_sizes(left, n) + set_sizes(right, n) - shared
     return np.where(union > 0, shared / np.maximum(union, 1), 1.0)
 
 
 def fingerprints(sets: np.ndarray, n: int) -> list[str]:
     """Each set as text: its signatures in order, eight hexadecimal digits each."""
     digits = (sets & np.uint64(0xFFFFFFFF)).astype(">u4").tobytes().hex()
-    edges = np.append(0, np.cumsum(_sizes(sets, n))) * 8
+    edges = np.append(0, np.cumsum(set_sizes(sets, n))) * 8
     return [digits[lo:hi] for lo, hi in zip(edges, edges[1:])]
 
 
+def _last_at_most(value: Column, bounds: list[int]) -> Column:
+    """Position of the last of ``bounds``, which ascend, that is at most ``value``; the first if none is."""
+    known = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
+    steps = F.array(*[F.lit(2**k) for k in reversed(range(len(bounds).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step) <= value, at + step).otherwise(at))
+
+
 def in_order(docs: DataFrame) -> DataFrame:
     """Rows dealt to consecutive ranges of ``doc_id``, each range followed by the first row of the next as a guest.
 
-    The last range is followed by the first row of all. Partitions hold whole
-    ranges, sorted; columns: ``lot``, ``guest``, ``doc_id``, ``text``. Rows
-    without an id come last.
+    Ranges are cut at quantiles, so they hold about equally many rows wherever
+    the ids lie. The last range is followed by the first row of all.
+    Partitions hold whole ranges, sorted; columns: ``lot``, ``guest``,
+    ``doc_id``, ``text``. Rows without an id come last, all in one range.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    low, high = rows.agg(F.min("doc_id"), F.max("doc_id")).first()
-    low, width = low or 0, float((high or 0) - (low or 0) + 1)
     place = F.coalesce("doc_id", F.lit(2**63 - 1))
-    cell = F.least(F.floor((place.cast("double") - low) / width * CELLS), F.lit(CELLS - 1)).cast("int")
-    counted = rows.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"), F.min(place).alias("first")).orderBy("cell").collect()
-    room = max(sum(r["n"] for r in counted) / CELLS, ROWS_TOGETHER)
-    lots, firsts, held = [0] * CELLS, [], room
-    for r in counted:
-        if held >= room:
-            firsts, held = [*firsts, r["first"]], 0
-        held += r["n"]
-        lots[r["cell"]] = len(firsts) - 1
-    lot = F.element_at(F.split(F.lit(",".join(map(str, lots))), ","), cell + 1).cast("int") if len(firsts) > 1 else F.lit(0)
-    before = F.pmod(lot - 1, F.lit(max(len(firsts), 1)))
+    ranges = min(rows.count() // ROWS_TOGETHER + 1, RANGES)
+    shares = [k / ranges for k in range(ranges)]
+    cuts = rows.agg(F.percentile_approx(place, shares, 10 * RANGES)).first()[0] or [0]
+    by_cut = rows.groupBy(_last_at_most(place, sorted(set(cuts)))).agg(F.min(place).alias("first"))
+    firsts = sorted(r["first"] for r in by_cut.collect()) or [0]  # a row for each range
+    lot = _last_at_most(place, firsts)
     own = F.struct(lot.alias("lot"), F.lit(False).alias("guest"))
-    lent = F.struct(before.alias("lot"), F.lit(True).alias("guest"))
+    lent = F.struct(F.pmod(lot - 1, F.lit(len(firsts))).alias("lot"), F.lit(True).alias("guest"))
     places = F.explode(F.when(place.isin(firsts), F.array(own, lent)).otherwise(F.array(own)))
     dealt = rows.withColumn("at", places).select("at.lot", "at.guest", "doc_id", "text")
     return dealt.repartition(F.col("lot")).sortWithinPartitions("lot", "guest", F.asc_nulls_last("doc_id"), "text")
