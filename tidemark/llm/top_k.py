@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.stored import stored
+from tidemark.session import run_folder
 
 #: Queries that are sent to all vectors together, and vectors that are scored together.
 QUERY_BLOCK, VECTOR_BLOCK = 2_048, 1_024
@@ -128,7 +128,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64
     queries = table.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     blocks = queries.count() // QUERY_BLOCK + 1
     queries = stored(queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks))), "queries")
-    found = []
+    path, found = run_folder(table.sparkSession, "nearest"), "query_id long, vec_id long, score long"
+    table.sparkSession.createDataFrame([], found).write.parquet(path)
     for number in range(blocks):
         own = queries.where(F.col("block") == number).orderBy("vec_id").select("vec_id", "vector").toArrow().combine_chunks()
         if not len(own):
@@ -138,9 +139,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: float = 64
         block = _Block(own["vec_id"].to_numpy(), rows, -reach, np.full(len(rows), k), 2 * reach + 1)
         while block.span.max() > 1:
             block = _narrowed(block, table)
-        taken = table.mapInArrow(lambda batches, block=block: block.best(k, batches), "query_id long, vec_id long, score long")
-        found.append(stored(taken, "nearest"))
-    if not found:
-        return table.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.col("vec_id").alias("score")).limit(0)
+        taken = table.mapInArrow(lambda batches, block=block: block.best(k, batches), found)
+        taken.write.mode("append").parquet(path)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return reduce(DataFrame.unionAll, found).select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    reached = table.sparkSession.read.schema(found).parquet(path)
+    return reached.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
