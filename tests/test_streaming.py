@@ -4,11 +4,17 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from exports import hit, rows_of
 from tidemark.operators.reconcile import daily_unique_counts
 from tidemark.operators.merge import silver_transactions
 from tidemark.sources.layers import read_table
 from tidemark.sources.tables import BRONZE_HITS, HIT_FEED, SILVER_TRANSACTIONS, TRANSACTIONS
-from tidemark.streaming.clickstream import dedup_hits_into_bronze, distinct_counts, latest_counts
+from tidemark.streaming.clickstream import (
+    dedup_hits_into_bronze,
+    distinct_counts,
+    latest_counts,
+    streaming_daily_visitors,
+)
 from tidemark.streaming.sources import table_stream
 from tidemark.streaming.transactions import stream_silver
 
@@ -67,3 +73,16 @@ def test_silver_stream_matches_batch_silver(spark, scratch):
     want = silver_transactions(spark.createDataFrame(rows + rows[:1], TRANSACTIONS), F.current_date()).drop(
         "last_modified")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_daily_visitors_of_exports_that_are_folders_of_files(spark, scratch):
+    exports = {
+        "hit_feed.parquet": [hit(i, "2023-01-01", visitor=i % 3) for i in range(9)],
+        "hit_feed-2023-01-02.parquet": [hit(8, "2023-01-01", visitor=2), hit(9, "2023-01-02", visitor=None)],
+        "hit_feed_increment.parquet": [hit(10, "2023-01-03")],
+    }
+    for name, rows in exports.items():
+        spark.createDataFrame(rows, HIT_FEED).repartition(2).write.parquet(f"{scratch}/{name}")
+    found = streaming_daily_visitors(spark, scratch, f"{scratch}/run")
+    assert rows_of(found.select("utc_date", "unique_visitors", "unique_hits")) == [
+        (D("2023-01-01"), 3, 9), (D("2023-01-02"), 0, 1)]
