@@ -1,6 +1,7 @@
 """Streaming jobs: restart without loss or repeats, and results equal to the batch jobs."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tidemark.streaming.clickstream import (
     distinct_counts,
     latest_counts,
     streaming_daily_visitors,
+    streaming_hourly_hits,
 )
 from tidemark.streaming.sources import table_stream
 from tidemark.streaming.transactions import stream_silver
@@ -86,3 +88,16 @@ def test_daily_visitors_of_exports_that_are_folders_of_files(spark, scratch):
     found = streaming_daily_visitors(spark, scratch, f"{scratch}/run")
     assert rows_of(found.select("utc_date", "unique_visitors", "unique_hits")) == [
         (D("2023-01-01"), 3, 9), (D("2023-01-02"), 0, 1)]
+
+
+def test_hourly_hits_of_folders_keep_their_state_on_disk(spark, scratch):
+    rows = [hit(i, "2023-01-01", visitor=i % 4 or None, at=1800 * (i % 5)) for i in range(20)]
+    spark.createDataFrame(rows + rows[:5], HIT_FEED).repartition(3).write.parquet(f"{scratch}/hit_feed.parquet")
+    before = spark.conf.getAll
+    found = streaming_hourly_hits(spark, scratch, f"{scratch}/run")
+    start = int(dt.datetime(2023, 1, 1, tzinfo=dt.timezone.utc).timestamp())
+    assert rows_of(found.select(F.unix_seconds("window_start"), "hits", "visitors")) == [
+        (start, 8, 3), (start + 3600, 8, 3), (start + 7200, 4, 3)]
+    state = Path(scratch, "run/checkpoints/hourly/state")
+    assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))
+    assert spark.conf.getAll == before

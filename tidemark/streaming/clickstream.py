@@ -2,8 +2,8 @@
 distinct counts per day or per event-time hour.
 
 Late rows of any age must count, so no watermark drops state: the distinct
-keys seen so far live in the checkpointed state store (a disk-backed
-provider such as RocksDB suits large deployments). Results are written per
+keys seen so far live in the checkpointed state store, which keeps them on
+disk because they grow with the clickstream. Results are written per
 micro-batch keyed by the batch id, so a replayed batch after a restart
 rewrites identical rows rather than adding to them.
 """
@@ -20,7 +20,7 @@ from tidemark.plans.bronze import CLICKSTREAM_INCREMENT_MERGE_SQL
 from tidemark.session import run_folder
 from tidemark.sources.layers import read_table, write_days
 from tidemark.sources.tables import BRONZE_HITS
-from tidemark.streaming.sources import run_to_end, table_stream
+from tidemark.streaming.sources import run_to_end, state_on_disk, table_stream
 
 HIT_KEY = ("hitid_high", "hitid_low")
 VISITOR_KEY = ("visid_high", "visid_low")
@@ -78,9 +78,9 @@ def distinct_counts(stream: DataFrame, bucket: Column, key_sets: dict[str, tuple
     def append_counts(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink_path)
 
-    run_to_end(
-        counts.writeStream.outputMode("update").foreachBatch(append_counts).option("checkpointLocation", checkpoint)
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(append_counts)
+    with state_on_disk(stream.sparkSession):
+        run_to_end(writer.option("checkpointLocation", checkpoint))
 
 
 def latest_counts(spark: SparkSession, sink_path: str, bucket_name: str, kinds: dict[str, str]) -> DataFrame:
