@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from exports import hit, rows_of
 from tidemark.operators import traffic
 from tidemark.sources.tables import HIT_FEED
@@ -33,6 +35,22 @@ def test_steps_of_a_visit_that_spans_many_stretches(spark):
     assert rows_of(traffic.page_transitions(df.limit(0))) == []
 
 
+def test_more_rows_are_spread_over_more_tasks(spark):
+    rows = spark.range(900).selectExpr("id % 300 AS visit", "id")
+    spread = traffic.spread(rows, 900, "visit", rows_per_task=30)
+    assert spread.rdd.getNumPartitions() == 30
+    assert spread.groupBy("visit", F.spark_partition_id()).count().count() == 300
+    assert traffic.spread(rows, 900, "visit", rows_per_task=300).rdd.getNumPartitions() <= 4
+
+
+def test_transitions_of_hits_spread_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(traffic.spread, "__kwdefaults__", {"rows_per_task": 40})
+    hits = [hit(i, "2023-01-01", visitor=i % 7, page="ab "[i % 3], at=i * 97 % 30_000) for i in range(600)]
+    df = spark.createDataFrame(hits + hits[:50], HIT_FEED)
+    found = traffic.page_transitions(df)
+    assert {(r.from_page, r.to_page): r.transitions for r in found.collect()} == expected_steps(hits)
+
+
 def expected_reach(hits):
     """Steps that each visit reaches in order, found by walking its hits."""
     visits = {}

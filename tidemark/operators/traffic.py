@@ -24,6 +24,9 @@ FUNNEL_STEPS = ("product detail", "cart", "checkout", "order confirmation")
 #: Length of the stretches that a visit is cut into, in seconds.
 STRETCH_SECONDS = 3_600
 
+#: Most hits that one task sorts, where hits are spread by visit and stretch.
+HITS_PER_TASK = 250_000
+
 
 def unique_hits(hits: DataFrame) -> DataFrame:
     """One row per hit id."""
@@ -213,48 +216,63 @@ def product_view_to_purchase(hits: DataFrame, transactions: DataFrame) -> DataFr
     ).withColumn("conversion", F.try_divide(F.col("units_bought").cast("double"), F.col("views")))
 
 
-def page_steps(hits: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
-    """Every step of a visit from one hit's page to the next hit's: ``(visit, from_page, to_page)``.
+def spread(rows: DataFrame, n_rows: int, *keys: str, rows_per_task: int = HITS_PER_TASK) -> DataFrame:
+    """Bring rows with equal keys together, in more partitions than the session's where these would grow too large."""
+    parts = -(-n_rows // rows_per_task)
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *keys) if parts > usual else rows.repartition(*keys)
 
-    A crawler's visit can hold a large share of all hits, so visits are cut
-    into stretches of time. Steps inside a stretch are found within it; the
-    step into the next stretch is found among the stretches' last and first
-    hits, of which a visit has only two per stretch. Copies of a hit fall
-    into the same stretch and are dropped there, without a shuffle of their own.
-    """
+
+def _steps_by_place(hits: DataFrame, n_hits: int, stretch_seconds: int) -> tuple[DataFrame, DataFrame]:
+    """The steps inside stretches, with their stretch, and those from one stretch to the next."""
     page = ascii_lower(F.trim(F.col("pagename")))
     order = ("hit_time_gmt", *HIT_ID)
     stretch = ("visit", "stretch")
-    unique = (
-        hits.where(known_visitor())
-        .select(
-            F.struct(*VISIT).alias("visit"),
-            F.floor(F.col("hit_time_gmt") / stretch_seconds).alias("stretch"),
-            *order,
-            page.alias("page"),
-        )
-        .repartition(*stretch)
-        .dropDuplicates([*stretch, *HIT_ID])
+    cut = hits.where(known_visitor()).select(
+        F.struct(*VISIT).alias("visit"),
+        F.floor(F.col("hit_time_gmt") / stretch_seconds).alias("stretch"),
+        *order,
+        page.alias("page"),
     )
+    unique = spread(cut, n_hits, *stretch).dropDuplicates([*stretch, *HIT_ID])
     next_hit = Window.partitionBy(*stretch).orderBy(*order)
-    inside = unique.select("visit", "page", F.lead(F.struct("page")).over(next_hit).alias("next"))
+    inside = unique.select(*stretch, "page", F.lead(F.struct("page")).over(next_hit).alias("next"))
     ends = unique.groupBy(*stretch).agg(
         F.min(F.struct(*order, "page")).alias("first"), F.max(F.struct(*order, "page")).alias("last")
     )
     next_stretch = Window.partitionBy("visit").orderBy("stretch")
-    across = ends.select(
+    across = spread(ends, n_hits, "visit").select(
         "visit", F.col("last.page").alias("page"), F.lead(F.struct("first.page")).over(next_stretch).alias("next")
     )
-    steps = inside.unionByName(across).where(F.col("next").isNotNull())
-    return steps.select("visit", F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
+    pages = (F.col("page").alias("from_page"), F.col("next.page").alias("to_page"))
+    taken = F.col("next").isNotNull()
+    return inside.where(taken).select(*stretch, *pages), across.where(taken).select("visit", *pages)
+
+
+def page_steps(hits: DataFrame, stretch_seconds: int = STRETCH_SECONDS) -> DataFrame:
+    """Every step of a visit from one hit's page to the next hit's: ``(visit, from_page, to_page)``.
+
+    A crawler's visit can hold a large share of all hits, so visits are cut
+    into stretches of time. Steps inside a stretch are found within it; the
+    step into the next stretch is found among the stretches' last and first
+    hits, of which a visit has only two per stretch. Copies of a hit fall
+    into the same stretch and are dropped there, without a shuffle of their own.
+    """
+    inside, across = _steps_by_place(hits, hits.count(), stretch_seconds)
+    return inside.drop("stretch").unionByName(across)
 
 
 def page_transitions(hits: DataFrame) -> DataFrame:
     """How often each page follows each other page within a visit, in how many visits, and its share of the steps.
 
-    Steps are summed per visit and page pair before they meet across visits.
+    Steps are summed per stretch, then per visit and page pair, before they meet across visits.
     """
-    per_visit = page_steps(hits).groupBy("visit", "from_page", "to_page").agg(F.count(F.lit(1)).alias("steps"))
+    n_hits = hits.count()
+    inside, across = _steps_by_place(hits, n_hits, STRETCH_SECONDS)
+    step = ("visit", "from_page", "to_page")
+    summed = inside.groupBy("stretch", *step).agg(F.count(F.lit(1)).alias("steps")).drop("stretch")
+    steps = spread(summed.unionByName(across.withColumn("steps", F.lit(1).cast("bigint"))), n_hits, *step)
+    per_visit = steps.groupBy(*step).agg(F.sum("steps").alias("steps"))
     pairs = per_visit.groupBy("from_page", "to_page").agg(
         F.sum("steps").cast("bigint").alias("transitions"), F.count(F.lit(1)).alias("visits")
     )
